@@ -13,3 +13,11 @@ explored and modelled with plain DataFrame-to-DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so pandas-based
+# steps run even where the package is not installed on the executors.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -148,10 +148,24 @@ def plate_position(spark: SparkSession, folder: str) -> DataFrame:
     return plate_ops.plate_position(cells(spark, folder))
 
 
+PLATE_COUNTS_SCHEMA = "measure string, plate_row string, " + ", ".join(f"`{c}` bigint" for c in range(1, 13))
+
+
 def plate_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells and distinct organoids per plate position as an 8 x 12 grid per measure."""
+    """Cells and distinct organoids per plate position as an 8 x 12 grid per measure.
+
+    When two well names share a position (``A1`` and ``A01``) the grid is
+    ambiguous: the error naming them is logged and no rows are returned.
+    Call :func:`wellspark.operators.plate.plate_grid` directly to get the error.
+    """
     per_well = agg.counts_per_well(background_filtered(spark, folder))
-    return plate_ops.plate_grid(per_well, ["total_cell_nr", "organoid_count"])
+    try:
+        return plate_ops.plate_grid(per_well, ["total_cell_nr", "organoid_count"])
+    except plate_ops.DuplicatePlatePosition as err:
+        import logging
+
+        logging.getLogger(__name__).error("plate_counts: %s", err)
+        return spark.createDataFrame([], PLATE_COUNTS_SCHEMA)
 
 
 def sample_single_cell(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,9 @@ def read_store(spark: SparkSession, store: str, schema: T.StructType, committed_
     The experiment filter prunes partitions, so uncommitted folders are never read.
     """
     file_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN] + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    fs, root = _fs(spark, store)
+    if not fs.exists(root):
+        return spark.createDataFrame([], file_schema).select(*[F.col(q(f.name)) for f in schema.fields])
     df = spark.read.schema(file_schema).parquet(store)
     if committed_only:
         ids = committed_experiments(spark, store)

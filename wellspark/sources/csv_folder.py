@@ -171,3 +171,17 @@ def read_plate_maps(spark: SparkSession, root: str, experiments: DataFrame) -> D
     if "group_number" in out.columns:
         out = out.withColumn("group_number", F.col("group_number").cast("string"))
     return out
+
+
+def read_csv_files_relaxed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read CSV files whose column types may differ (integer in one, text in another).
+
+    Types are inferred per file, then widened across files (numbers to bigint or
+    double, anything mixed with text to string) and the files are unioned by
+    column name, with ``file_path`` kept.
+    """
+    frames = [
+        spark.read.option("header", True).option("inferSchema", True).csv(p).withColumn("file_path", F.col("_metadata.file_path"))
+        for p in paths
+    ]
+    return union_relaxed(frames)

@@ -60,8 +60,8 @@ def discover_experiments(experiments: DataFrame, csv_files: DataFrame, root: str
 
 
 def input_rows(measurements: DataFrame, files: DataFrame) -> DataFrame:
-    """Measurement rows that were read from one of ``files``."""
-    keys = bounded_broadcast(files.select("experiment_id", "file_path").distinct())
+    """Measurement rows that were read from one of ``files`` (a listing: file paths are unique)."""
+    keys = bounded_broadcast(files.select("experiment_id", "file_path"))
     return measurements.join(keys, ["experiment_id", "file_path"], "left_semi")
 
 

@@ -139,3 +139,17 @@ def test_exact_sample_is_stable_and_sized(spark):
     finally:
         sample.TOP_N_LIMIT = old
     assert c == a
+
+
+def test_knn_approx_recall(spark):
+    df, x = points(spark, n=400, dup=False)
+    k = 5
+    exact = {(r.src, r.dst) for r in graph.knn_graph(df, FEATS, k).collect()}
+    got = graph.knn_approx(df, FEATS, k, leaf=80, trees=3).toPandas()
+    assert (got.groupby("src").size() <= k).all()
+    d = np.sqrt(((x[got.src.to_numpy()] - x[got.dst.to_numpy()]) ** 2).sum(1))
+    assert np.allclose(d, got.distance, rtol=1e-12)
+    recall = len(exact & set(zip(got.src, got.dst))) / len(exact)
+    assert recall >= 0.9
+    small = graph.knn_approx(df, FEATS, k, leaf=1000).toPandas()
+    assert set(zip(small.src, small.dst)) == exact

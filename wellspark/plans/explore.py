@@ -269,3 +269,48 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     bg = _conditioned(background_filtered(spark, folder))
     doubles = [f.name for f in bg.schema.fields if f.dataType.typeName() == "double"]
     return dist.approx_quantiles(bg, doubles, ["condition"])
+
+
+def explore_density_panels(
+    spark: SparkSession, folder: str, donors: tuple[str, ...] = (), group: str | None = None, level: str = "well"
+) -> DataFrame:
+    """The exploration job in one go: filters, level choice, the five density
+    panels, violin outlines of the signal feature and per-well plate counts.
+
+    The filtered cells are persisted once and every view reads them. Returns
+    one long table: view ('density', 'violin' or 'plate'), panel, feature,
+    condition (the well name for plate rows), i (grid index or plate column),
+    x (grid point) and value (density or count).
+    """
+    bg = filter_donors_group(background_filtered(spark, folder), list(donors), group).persist()
+    try:
+        views = []
+        for panel, feature, panel_level in DENSITY_PANELS:
+            lvl = level if panel_level == "well" else panel_level
+            rows = _conditioned(_level_rows(bg, lvl)).select("condition", F.col(feature).alias("value"))
+            curve = dist.kde_curves(rows, "value", ["condition"])
+            views.append(curve.select(F.lit("density").alias("view"), F.lit(panel).alias("panel"), F.lit(feature).alias("feature"),
+                                      "condition", "i", "x", F.col("density").alias("value")))
+        signal = DENSITY_PANELS[0][1]
+        vrows = _conditioned(_level_rows(bg, level)).select("condition", F.col(signal).alias("value"))
+        violin = dist.kde_curves(vrows, "value", ["condition"], dist.VIOLIN_GRID, dist.VIOLIN_CUT)
+        views.append(violin.select(F.lit("violin").alias("view"), F.lit("signal").alias("panel"), F.lit(signal).alias("feature"),
+                                   "condition", "i", "x", F.col("density").alias("value")))
+        counts = plate_ops.with_plate_position(agg.counts_per_well(bg))
+        for measure in ("total_cell_nr", "organoid_count"):
+            views.append(counts.select(F.lit("plate").alias("view"), F.lit(measure).alias("panel"), F.lit(None).cast("string").alias("feature"),
+                                       F.col("well_id").alias("condition"), F.col("plate_col").alias("i"),
+                                       F.lit(None).cast("double").alias("x"), F.col(measure).cast("double").alias("value")))
+        out = views[0]
+        for v in views[1:]:
+            out = out.unionByName(v)
+        return _materialise(out)
+    finally:
+        bg.unpersist()
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write the small result to the checkpoint folder so it outlives the persisted input."""
+    from wellspark.session import cut_lineage
+
+    return cut_lineage(df, "explore")

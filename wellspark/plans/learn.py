@@ -171,3 +171,9 @@ def ward_labels_at_scale(spark: SparkSession, folder: str) -> DataFrame:
     s = learning_set(spark, folder, max_points=None)
     out, _ = ward.ward_at_scale(s.rows, s.features, K_CLUSTERS)
     return out.select(*KEYS, F.concat(F.lit("HC_"), F.col("cluster").cast("string")).alias("cluster_hierarchical"))
+
+
+def knn_graph_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 15 nearest neighbours of every well-level row (no point cap)."""
+    s = learning_set(spark, folder, max_points=None)
+    return graph.knn_approx(s.rows, s.features, neighbours(s.n, LEIDEN_NEIGHBOURS))

@@ -23,6 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
+from wellspark.session import cut_lineage
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
     r"|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -45,6 +48,8 @@ ASIDE_NAMES = set(
 )
 #: A text line counts as template only if this many pages of its host have it.
 LEAST_PAGES = 5
+#: Where templates are too large to go to every task, the pages of a host are dealt to so many groups.
+HOST_SHARES = 64
 
 
 def _set_aside(tag: str, attributes: str) -> bool:
@@ -145,6 +150,19 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return nested.select("host", F.expr("flatten(transform(filter(classes, c -> c.pages = all_pages), c -> c.fixed))").alias("fixed")).filter("size(fixed) > 0")
 
 
+def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``pages`` with their host's ``fixed`` lines.
+
+    Written templates have a known size, and small ones go to every task. Others
+    are dealt out by host and page hash, so no host lands in one task.
+    """
+    if estimated_bytes(templates) <= DEFAULT_BROADCAST_BYTES // 4:
+        return pages.join(F.broadcast(templates), "host", "left")
+    dealt = pages.withColumn("share", F.pmod(F.xxhash64("html"), F.lit(HOST_SHARES)))
+    shared = templates.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1)).cast("array<long>")))
+    return dealt.join(shared, ["host", "share"], "left")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every page of ``pages`` (page_id, url, html).
 
@@ -164,5 +182,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts.append("\n\n".join(text for place, text in page_tokens(page)[1] if not template or _key(place, text) not in template))
         return pd.Series(texts, dtype=object)
 
-    slots = placed.join(host_templates(placed.select("host", "html")), "host", "left")
-    return slots.select("page_id", "url", article("html", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return _with_template(placed, cut_lineage(host_templates(placed.select("host", "html")), "templates")).select("page_id", "url", article("html", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

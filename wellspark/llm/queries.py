@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.llm import decontaminate, license_scan, page_text, simhash, toxicity, url_rules
+from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, toxicity, url_rules
 from wellspark.sources.tables import read_table
 
 #: The longest rule that fits a page decides.
@@ -49,3 +49,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, exactly or with small edits."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of the 32k piece vocabulary."""
+    return piece_lattice.encode_corpus(read_table(spark, folder, "documents"), piece_lattice.Vocabulary.load())

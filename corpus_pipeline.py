@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.llm import decontaminate, simhash, toxicity
+from wellspark.llm import decontaminate, piece_lattice, simhash, toxicity
 from wellspark.session import cut_lineage
 from wellspark.sources.tables import read_table
 
@@ -28,10 +28,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return decontaminate.drop_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The kept documents as piece ids."""
+    return piece_lattice.encode_corpus(docs, piece_lattice.Vocabulary.load())
+
+
 STAGES = [
     ("toxicity", reject_toxic),
     ("near-duplicates", drop_near_duplicates),
     ("benchmark leaks", drop_benchmark_leaks),
+    ("encoding", encode),
 ]
 
 

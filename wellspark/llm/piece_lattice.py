@@ -36,7 +36,7 @@ ID_BITS, START_BITS, COST_AT, END_AT = 20, 7, 32, 56
 TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
 #: Documents whose ids lie in one range of this length share a dictionary of words.
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ Documents then read their words from the dictionary of their block.
 
 A piece costs the logarithm of its rank in the vocabulary, as word frequencies
 fall by rank. Characters without a piece are written as bytes, so decoding gives
-back the exact text.
+back the exact text; only the character ▁ itself comes back as a space.
 """
 
 from __future__ import annotations

@@ -161,14 +161,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that piece ids stand for."""
-    written = vocabulary.written
-
-    @F.pandas_udf("string")
-    def text(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join([written[i] for i in row])[1:].decode("utf-8", "replace") for row in rows], dtype=object)
-
-    return text(ids)
+    """The text that piece ids stand for, as a DataFrame expression: the pieces' bytes joined and read as UTF-8."""
+    digits = F.split(F.lit(" ".join(w.hex().upper() or "-" for w in vocabulary.written)), " ")
+    written = F.transform(ids, lambda i: F.get(digits, i))
+    return F.substring(F.decode(F.unhex(F.array_join(written, "")), "UTF-8"), 2, 1 << 30)
 
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -132,13 +132,6 @@ def test_exact_sample_is_stable_and_sized(spark):
     a = sorted(tuple(r) for r in sample.exact_sample(df, 1234, 42).collect())
     b = sorted(tuple(r) for r in sample.exact_sample(df.repartition(7), 1234, 42).collect())
     assert len(a) == 1234 and a == b
-    old = sample.TOP_N_LIMIT
-    sample.TOP_N_LIMIT = 10
-    try:
-        c = sorted(tuple(r) for r in sample.exact_sample(df.repartition(3), 1234, 42).collect())
-    finally:
-        sample.TOP_N_LIMIT = old
-    assert c == a
 
 
 def test_knn_approx_recall(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructType
@@ -68,8 +71,7 @@ FEATURE_KEYWORDS = ("area", "solidity", "mean_int", "sum_int", "max_mean")
 EXCLUDED_KEYWORDS = ("bbox", "convex", "filled", "equivalent")
 
 
-def keyword_feature_columns(columns: list[str]) -> list[str]:
-    """Names containing any feature keyword and no excluded keyword, in order."""
-    return [
-        c for c in columns if any(k in c for k in FEATURE_KEYWORDS) and not any(k in c for k in EXCLUDED_KEYWORDS)
-    ]
+def select_by_words(names: Iterable[str], wanted: Sequence[str], unwanted: Sequence[str] = ()) -> list[str]:
+    """The names that hold a wanted word and none of the unwanted ones, in their order."""
+    holds = lambda name, words: re.search("|".join(map(re.escape, words)) or r"(?!)", name) is not None
+    return [name for name in names if holds(name, wanted) and not holds(name, unwanted)]

@@ -29,8 +29,3 @@ def unique_organoid_id(multiposition: Column, organoid: Column) -> Column:
 def count_distinct_with_null(c: Column) -> Column:
     """Distinct values where a null, if present, counts as one more value."""
     return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
-
-
-def is_nan_safe(c: Column) -> Column:
-    """True for NaN, false for numbers and null."""
-    return F.coalesce(F.isnan(c), F.lit(False))

@@ -17,6 +17,7 @@ from wellspark.functions.names import col, q
 from wellspark.operators.filters import drop_missing
 from wellspark.operators.joins import bounded_broadcast
 from wellspark.operators.sample import exact_sample
+from wellspark.session import cut_lineage
 
 LEARNING_KEYS = ("donor_id", "well_id", "condition")
 MAX_POINTS = 8000
@@ -30,19 +31,21 @@ def learning_rows(wells: DataFrame, features: Sequence[str], max_points: int | N
     rows = rows.filter(F.col("donor_id").isNotNull() & F.col("condition").isNotNull())
     rows = drop_missing(rows, features)
     if max_points is not None:
-        rows = exact_sample(rows, max_points, seed)
+        rows = exact_sample(rows, max_points, seed, LEARNING_KEYS)
     return rows
 
 
 def with_row_ids(df: DataFrame, order: Sequence[str], name: str = "row_id") -> DataFrame:
     """Add consecutive 0-based ids in ``order`` without funnelling rows through one task.
 
-    Rows are range-partitioned and sorted; each partition numbers its rows and
-    a tiny per-partition count table gives the offsets.
+    Rows are range-partitioned and written once with their partition's number;
+    counts and positions both come from that table, as a second range
+    partitioning would draw other bounds. A tiny count table gives the offsets.
     """
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sorted_df = df.repartitionByRange(parts, *[F.col(q(c)).asc_nulls_first() for c in order]).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *[F.col(q(c)).asc_nulls_first() for c in order]).withColumn("_pid", F.spark_partition_id())
+    sorted_df = cut_lineage(ranged, "ranges")
     w = Window.partitionBy("_pid").orderBy(*[F.col(q(c)).asc_nulls_first() for c in order])
     local = sorted_df.withColumn("_local", F.row_number().over(w) - 1)
     counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))

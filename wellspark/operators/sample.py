@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.names import col
 
-# Above this many rows the exact sampler switches from a global top-n to a
-# bucketed threshold search, so no single task ever holds the sample.
-TOP_N_LIMIT = 100_000
 # Number of hash buckets used to locate the sampling threshold.
 HASH_BUCKETS_BITS = 16
 # Plotting defaults of the exploration job.
@@ -18,30 +17,29 @@ SINGLE_CELL_FRACTION = 0.25
 DEFAULT_SEED = 42
 
 
-def row_hashes(df: DataFrame, seed: int) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of the full row content (null positions included).
+def row_hashes(df: DataFrame, seed: int, by: Sequence[str] | None = None) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the columns ``by``, by default of the full row (null positions included).
 
     They order rows independently of partitioning; equal rows get equal hashes,
     which is harmless because equal rows are interchangeable.
     """
-    cols = [col(c) for c in df.columns]
+    cols = [col(c) for c in by or df.columns]
     nulls = F.array(*[c.isNull() for c in cols])
     return F.xxhash64(F.lit(seed), nulls, *cols), F.xxhash64(F.lit(seed + 1_000_003), nulls, *cols)
 
 
-def exact_sample(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def exact_sample(df: DataFrame, n: int, seed: int = DEFAULT_SEED, by: Sequence[str] | None = None) -> DataFrame:
     """Exactly ``min(n, len(df))`` rows without replacement, the same on every rerun.
 
-    Rows are ranked by a seeded hash of their content. Small ``n`` is a global
-    top-n (a partial top-n per task, then a merge). Large ``n`` first counts rows
-    per hash bucket (a tiny aggregate), keeps every bucket below the threshold
-    bucket whole and takes the remainder of the threshold bucket by hash order.
+    Rows are ranked by a seeded hash of their content, or of the columns ``by``:
+    name the keys where other columns hold averages, whose last digits depend on
+    the order of summing. Rows per hash bucket are counted (a tiny aggregate),
+    buckets below the threshold stay whole, and the threshold bucket gives the
+    remainder by hash order.
     """
-    h1, h2 = row_hashes(df, seed)
+    h1, h2 = row_hashes(df, seed, by)
     ranked = df.withColumn("_h1", h1).withColumn("_h2", h2)
     cols = [col(c) for c in df.columns]
-    if n <= TOP_N_LIMIT:
-        return ranked.orderBy("_h1", "_h2").limit(n).select(*cols)
     bucket = F.shiftright(F.col("_h1"), 64 - HASH_BUCKETS_BITS)
     ranked = ranked.withColumn("_b", bucket)
     counts = ranked.groupBy("_b").count().orderBy("_b").collect()

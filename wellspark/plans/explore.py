@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.names import DEFAULT_LEARNING_FEATURES, keyword_feature_columns, numeric_feature_columns
+from wellspark.functions.names import DEFAULT_LEARNING_FEATURES, EXCLUDED_KEYWORDS, FEATURE_KEYWORDS, numeric_feature_columns, select_by_words
 from wellspark.operators import aggregate as agg
 from wellspark.operators import distribution as dist
 from wellspark.operators import order as order_ops
@@ -105,10 +105,6 @@ def donor_condition_summary(spark: SparkSession, folder: str) -> DataFrame:
     return agg.donor_condition_summary(background_filtered(spark, folder))
 
 
-def _schema_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return cells(spark, folder)
-
-
 def numeric_feature_columns_table(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric feature columns of the cells in table order; the first twelve are selected."""
     names = numeric_feature_columns(cells(spark, folder).schema)
@@ -119,7 +115,7 @@ def numeric_feature_columns_table(spark: SparkSession, folder: str) -> DataFrame
 
 def feature_keyword_select(spark: SparkSession, folder: str) -> DataFrame:
     """Plotted features chosen by name keywords."""
-    names = keyword_feature_columns(cells(spark, folder).columns)
+    names = select_by_words(cells(spark, folder).columns, FEATURE_KEYWORDS, EXCLUDED_KEYWORDS)
     return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "column_name string, position int")
 
 
@@ -148,24 +144,12 @@ def plate_position(spark: SparkSession, folder: str) -> DataFrame:
     return plate_ops.plate_position(cells(spark, folder))
 
 
-PLATE_COUNTS_SCHEMA = "measure string, plate_row string, " + ", ".join(f"`{c}` bigint" for c in range(1, 13))
-
-
 def plate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cells and distinct organoids per plate position as an 8 x 12 grid per measure.
 
-    When two well names share a position (``A1`` and ``A01``) the grid is
-    ambiguous: the error naming them is logged and no rows are returned.
-    Call :func:`wellspark.operators.plate.plate_grid` directly to get the error.
+    Two well names for one position (``A1`` and ``A01``) make the grid ambiguous; the job fails and names them.
     """
-    per_well = agg.counts_per_well(background_filtered(spark, folder))
-    try:
-        return plate_ops.plate_grid(per_well, ["total_cell_nr", "organoid_count"])
-    except plate_ops.DuplicatePlatePosition as err:
-        import logging
-
-        logging.getLogger(__name__).error("plate_counts: %s", err)
-        return spark.createDataFrame([], PLATE_COUNTS_SCHEMA)
+    return plate_ops.plate_grid(agg.counts_per_well(background_filtered(spark, folder)), ["total_cell_nr", "organoid_count"])
 
 
 def sample_single_cell(spark: SparkSession, folder: str) -> DataFrame:

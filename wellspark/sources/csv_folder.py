@@ -13,10 +13,13 @@ position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,9 +147,8 @@ def read_measurement_csvs(
             reader = reader.option("inferSchema", True)
         df = reader.csv(paths)
         # Reconstruct the relative path from the file name and its experiment folder.
-        full = F.col("_metadata.file_path")
-        exp = F.element_at(F.split(full, "/"), -2)
-        fname = F.col("_metadata.file_name")
+        place = F.split(decoded_path(F.col("_metadata.file_path")), "/")
+        exp, fname = F.element_at(place, -2), F.element_at(place, -1)
         df = df.select(
             exp.alias("experiment_id"),
             F.concat(F.lit(prefix + "/"), exp, F.lit("/"), fname).alias("file_path"),
@@ -158,19 +160,35 @@ def read_measurement_csvs(
     return union_relaxed(parts)
 
 
+def decoded_path(path: Column) -> Column:
+    """A file path as the file system spells it; Spark's metadata writes spaces and the like as %20."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_plate_maps(spark: SparkSession, root: str, experiments: DataFrame) -> DataFrame:
-    """All plate maps of experiments that have one, with ``experiment_id`` added."""
+    """All plate maps of experiments that have one, with ``experiment_id`` added.
+
+    Columns go by each file's own header, whatever its order. All are text but donor_id.
+    """
     ids = [r["experiment_id"] for r in experiments.filter(F.col("conditions_file").isNotNull()).select("experiment_id").collect()]
     if not ids:
         return spark.createDataFrame([], "experiment_id string, well_id string")
     base = root.rstrip("/")
-    df = spark.read.option("header", True).option("inferSchema", True).csv([f"{base}/{i}{CONDITIONS_SUFFIX}" for i in ids])
-    exp = F.expr(f"substring(_metadata.file_name, 1, length(_metadata.file_name) - {len(CONDITIONS_SUFFIX)})")
-    cols = [c for c in df.columns]
-    out = df.select(exp.alias("experiment_id"), *[F.col(q(c)) for c in cols])
-    if "group_number" in out.columns:
-        out = out.withColumn("group_number", F.col("group_number").cast("string"))
-    return out
+    maps = spark.read.text([f"{base}/{i}{CONDITIONS_SUFFIX}" for i in ids], wholetext=True)
+    maps = maps.select(decoded_path(F.col("_metadata.file_path")).alias("path"), "value")
+    headers = maps.select(F.regexp_extract("value", r"^\ufeff?([^\r\n]*)", 1).alias("header")).distinct().collect()
+    names = list(dict.fromkeys(n for h in sorted(r["header"] for r in headers) for n in next(csv.reader([h]), [])))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, text in zip(batch["path"], batch["value"]):
+                rows = pd.read_csv(io.StringIO(text.lstrip("\ufeff")), dtype=str, keep_default_na=False, na_values=[""]).reindex(columns=names)
+                rows.insert(0, "experiment_id", path.rsplit("/", 1)[-1].removesuffix(CONDITIONS_SUFFIX))
+                yield rows
+
+    fields = ["experiment_id", *names]
+    out = maps.mapInPandas(parse, T.StructType([T.StructField(n, T.StringType()) for n in fields]))
+    return out.withColumn("donor_id", F.col("donor_id").try_cast("bigint")) if "donor_id" in names else out
 
 
 def read_csv_files_relaxed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

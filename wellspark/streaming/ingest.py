@@ -33,8 +33,11 @@ ARRIVAL_SCHEMA = T.StructType(
 
 
 def file_arrivals(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of listing rows from parquet files in ``landing``, oldest file first."""
-    return spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    """Stream of listing rows from parquet files in ``landing``, oldest file first.
+
+    Files count however old their time is, so a late upload that kept its time isn't skipped.
+    """
+    return spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d").parquet(landing)
 
 
 def rows_from_table(measurements: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -152,6 +152,8 @@ def test_pieces_decode_to_the_text(spark):
     vocabulary = piece_lattice.Vocabulary.load()
     got = piece_lattice.encode_corpus(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
     assert sorted(r["text_sha256"] for r in got) == texts
+    again = spark.createDataFrame([(r["ids"],) for r in got], "ids array<int>").select(piece_lattice.decode(F.col("ids"), vocabulary)).collect()
+    assert sorted(r[0] for r in again) == sorted((t or "").replace("▁", " ") for _, t in rows)
     cost = {p: round(1000 * np.log(i + 2)) for i, p in enumerate(vocabulary.pieces) if p}
     word = "▁thandersting"
     best = [0] + [10**9] * len(word)

@@ -13,6 +13,7 @@ back the exact text; only the character ▁ itself comes back as a space.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -134,9 +135,10 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return paths.select("word", _ids(F.col("word"), F.col("best"), vocabulary.byte_ids).alias("ids"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, ids): the piece ids of every text of ``docs`` (doc_id, text), one row per input row.
+def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, ids, n_pieces, text_sha256) of every text of ``docs`` (doc_id, text), one row per input row.
 
+    text_sha256 is the checksum of the text that decoding the ids gives back.
     A null or empty text is the single space put before every text. Other columns
     are ignored. Documents meet the encoded words in blocks of BLOCK_IDS ids, so no
     task holds more than a block's texts and words.
@@ -153,21 +155,28 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     used = cut_lineage(placed.select("block", "text").mapInPandas(words_of_blocks, "block long, word string").distinct(), "words")
     dictionary = used.join(encode_words(used, vocabulary), "word")
 
+    written = vocabulary.written
+
     def read(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         known = dict(zip(words["word"], words["ids"]))
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [np.concatenate([known[w] for w in split(t)]) for t in texts["text"]]})
+        ids = [np.concatenate([known[w] for w in split(t)]) for t in texts["text"]]
+        checks = [hashlib.sha256(restore(i, written)).hexdigest() for i in ids]
+        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "n_pieces": list(map(len, ids)), "text_sha256": checks})
+
+    return placed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "doc_id long, ids array<int>, n_pieces int, text_sha256 string")
 
-    return placed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "doc_id long, ids array<int>")
+
+def restore(ids: np.ndarray, written: list[bytes]) -> bytes:
+    """The UTF-8 text that piece ids stand for, without the space put before it."""
+    return b"".join(map(written.__getitem__, ids.tolist()))[1:]
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that piece ids stand for, as a DataFrame expression: the pieces' bytes joined and read as UTF-8."""
-    digits = F.split(F.lit(" ".join(w.hex().upper() or "-" for w in vocabulary.written)), " ")
-    written = F.transform(ids, lambda i: F.get(digits, i))
-    return F.substring(F.decode(F.unhex(F.array_join(written, "")), "UTF-8"), 2, 1 << 30)
+    """The text that a column of piece ids stands for."""
+    written = vocabulary.written
 
+    @F.pandas_udf("string")
+    def text(rows: pd.Series) -> pd.Series:
+        return pd.Series([restore(row, written).decode("utf-8", "replace") for row in rows], dtype=object)
 
-def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, ids, n_pieces, text_sha256): encoded documents, with the checksum of the text that decoding gives back."""
-    encoded = encode_documents(docs, vocabulary)
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.sha2(decode(F.col("ids"), vocabulary), 256).alias("text_sha256"))
+    return text(ids)

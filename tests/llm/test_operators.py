@@ -147,19 +147,19 @@ def test_article_without_template(spark):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_pieces_decode_to_the_text(spark):
-    rows = [(1, "Hello  world\n\n the ▁x 世界 \U0001F600 "), (2, ""), (3, None), (None, "a" * 500), (5, text(1, 5000)), (5, "twice")]
-    texts = sorted(hashlib.sha256((t or "").replace("▁", " ").encode()).hexdigest() for _, t in rows)
+    rows = [(1, "Hello  world\n\n the ▁x 世界 \U0001F600 "), (2, ""), (3, None), (None, "a" * 500), (5, text(1, 5000)), (5, "twice"), (6, "m². a_{b}___ " + " " * 40 + "\tend,"), (7, "\n")]
+    texts = sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t in rows)
     vocabulary = piece_lattice.Vocabulary.load()
     got = piece_lattice.encode_corpus(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
     assert sorted(r["text_sha256"] for r in got) == texts
     again = spark.createDataFrame([(r["ids"],) for r in got], "ids array<int>").select(piece_lattice.decode(F.col("ids"), vocabulary)).collect()
-    assert sorted(r[0] for r in again) == sorted((t or "").replace("▁", " ") for _, t in rows)
+    assert sorted(r[0] for r in again) == sorted(t or "" for _, t in rows)
     cost = {p: round(1000 * np.log(i + 2)) for i, p in enumerate(vocabulary.pieces) if p}
     word = "▁thandersting"
     best = [0] + [10**9] * len(word)
     for end in range(1, len(word) + 1):
         best[end] = min(best[s] + cost.get(word[s:end], 10**8) for s in range(end))
-    ids = piece_lattice.encode_words(spark.createDataFrame([(word,)], "word string"), vocabulary).first()["ids"]
+    ids = piece_lattice.encode_words(spark.createDataFrame([(word.replace("▁", " "),)], "word string"), vocabulary).first()["ids"]
     assert "".join(vocabulary.pieces[i] for i in ids) == word and sum(cost[vocabulary.pieces[i]] for i in ids) == best[-1]
 
 

@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-A text is cut into words where no piece can cross. Every distinct word of the
+A text is cut into words that no piece crosses. Every distinct word of the
 corpus is encoded once: its substrings up to the longest piece are equi-joined
 to the piece table, the hits are the edges of the word's lattice, and a fold over
 them, ordered by their ends, keeps the best path to each position (Viterbi).
-Documents then read their words from the dictionary of their block.
+Documents travel in compressed blocks and read their words from the dictionary
+of their block.
 
 A piece costs the logarithm of its rank in the vocabulary, as word frequencies
 fall by rank. Characters without a piece are written as bytes, so decoding gives
-back the exact text; only the character ▁ itself comes back as a space.
+back the exact text.
 """
 
 from __future__ import annotations
@@ -16,28 +17,33 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.session import cut_lineage
-
 SPACE = "▁"
-#: Words end at spaces and newlines, longer runs after 64 characters.
-WORD = f"\n|{SPACE}{{0,16}}[^{SPACE}\n]{{1,48}}|{SPACE}{{1,16}}"
+#: A chunk of a text: some spaces and what follows up to the next space.
+CHUNK = re.compile(" *[^ ]+| +")
+#: Pieces hold letters or other characters, never both, but for one with a raised two.
+LETTER = r"[^\W\d_²]"
+#: A word of a chunk: letters or other characters, with the space before them. Longer runs are cut.
+WORD = re.compile(rf" {{1,16}}(?= [^ ]|\Z)| ?{LETTER}{{1,48}}| ?(?:(?!{LETTER})[^ ]){{1,48}}| {{1,16}}")
 #: A byte costs more than any piece. Costs are whole thousandths.
 BYTE_COST = 20_000
 #: An edge or path node is one number: end (edges) or cost so far, cost, start and piece id, from the highest bits down.
 ID_BITS, START_BITS, COST_AT, END_AT = 20, 7, 32, 56
 TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
-#: Documents whose ids lie in one range of this length share a dictionary of words.
-BLOCK_IDS = 1024
+#: Documents that share a dictionary of words.
+BLOCK_DOCS = 5000
 
 
 @dataclass(frozen=True)
@@ -70,18 +76,14 @@ class Vocabulary:
         return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "cost"]), "piece string, id long, cost long")
 
 
-def marked(text: Column) -> Column:
-    """A text with a space put before it and all spaces made visible."""
-    return F.translate(F.concat(F.lit(" "), F.coalesce(text, F.lit(""))), " ", SPACE)
-
-
 def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, edge) for each substring of a word that is a piece, and for single characters that aren't."""
     longest = max(map(len, vocabulary.pieces))
     size = F.length("word")
+    visible = F.translate("word", f" {SPACE}", f"{SPACE} ")  # a text's own ▁ is no piece
     starts = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("size"))
-    parts = spans.select("word", "start", "size", F.substring("word", F.col("start"), F.col("size")).alias("piece"))
+    parts = spans.select("word", "start", "size", F.substring(visible, F.col("start"), F.col("size")).alias("piece"))
     found = parts.join(F.broadcast(vocabulary.table(words.sparkSession)), "piece", "left").filter("id IS NOT NULL OR size = 1")
     end = F.shiftleft((F.col("start") + F.col("size") - 1).cast("long"), END_AT)
     cost = F.shiftleft(F.coalesce("cost", F.octet_length("piece") * F.lit(BYTE_COST).cast("long")), COST_AT)
@@ -124,46 +126,80 @@ def _ids(word: Column, best: Column, byte_ids: list[int]) -> Column:
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, ids) for each distinct word of ``words``, which must not be empty.
+    """(word, ids) for each row of ``words``, which holds every word once.
 
-    The words are dealt out once; their edges stay where the word is. A word makes
-    some fifty edges, so small tables are dealt to all tasks too.
+    If ``words`` is already partitioned by word, its edges stay where the word is.
     """
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lattice = _edges(words.select("word").repartition(tasks, "word").distinct(), vocabulary).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    lattice = _edges(words, vocabulary).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     paths = lattice.select("word", _best_path(F.col("edges")).alias("best"))
     return paths.select("word", _ids(F.col("word"), F.col("best"), vocabulary.byte_ids).alias("ids"))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """(block, texts): up to BLOCK_DOCS neighbouring documents in one compressed value, named by its checksum."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_DOCS):
+                rows = batch[start : start + BLOCK_DOCS]
+                texts = zstandard.compress(pickle.dumps((rows["id"].tolist(), rows["text"].tolist())))
+                yield pd.DataFrame({"block": [xxhash.xxh64_intdigest(texts) >> 1], "texts": [texts]})
+
+    # Ids travel as text: a column of numbers with nulls would be rounded.
+    return docs.select(F.col("doc_id").cast("string").alias("id"), F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text")).mapInPandas(pack, "block long, texts binary")
+
+
+def _unpacked(blocks: pd.Series) -> Iterator[tuple[list[str], list[str]]]:
+    return (pickle.loads(zstandard.decompress(b)) for b in blocks)
+
+
+class _Chunks(dict):
+    """The ids of chunks as bytes, put together from those of their words when first asked for."""
+
+    def __init__(self, words: dict[str, bytes]):
+        self.words = words
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = b"".join(map(self.words.__getitem__, WORD.findall(chunk)))
+        return ids
+
+
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids, n_pieces, text_sha256) of every text of ``docs`` (doc_id, text), one row per input row.
 
     text_sha256 is the checksum of the text that decoding the ids gives back.
     A null or empty text is the single space put before every text. Other columns
-    are ignored. Documents meet the encoded words in blocks of BLOCK_IDS ids, so no
-    task holds more than a block's texts and words.
+    are ignored. A block holds at most BLOCK_DOCS documents, whatever their ids, so
+    repeated or missing ids gather nowhere.
     """
-    placed = docs.select("doc_id", marked(F.col("text")).alias("text"), F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), F.lit(0)).alias("block"))
-    split = re.compile(WORD).findall
+    packed = _packed(docs)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, texts in batch.groupby("block")["text"]:
-                words = set().union(*map(split, texts))
-                yield pd.DataFrame({"block": block, "word": list(words)})
+    def words_of_block(block: pd.DataFrame) -> pd.DataFrame:
+        chunks = set()
+        for _, texts in _unpacked(block["texts"]):
+            for text in texts:
+                chunks.update(CHUNK.findall(text))
+        return pd.DataFrame({"block": block["block"].iloc[0], "word": list(set().union(*map(WORD.findall, chunks)))})
 
-    used = cut_lineage(placed.select("block", "text").mapInPandas(words_of_blocks, "block long, word string").distinct(), "words")
-    dictionary = used.join(encode_words(used, vocabulary), "word")
+    used = packed.groupBy("block").applyInPandas(words_of_block, "block long, word string").filter("word IS NOT NULL").repartition(tasks, "word")
+    # Counting blocks keeps the columns of ``used``, so one shuffle serves this and the join.
+    distinct = used.groupBy("word").agg(F.count("block").alias("blocks")).filter("blocks > 0").select("word")
+    dictionary = used.join(encode_words(distinct, vocabulary).hint("merge"), "word")
 
     written = vocabulary.written
 
-    def read(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known = dict(zip(words["word"], words["ids"]))
-        ids = [np.concatenate([known[w] for w in split(t)]) for t in texts["text"]]
-        checks = [hashlib.sha256(restore(i, written)).hexdigest() for i in ids]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "n_pieces": list(map(len, ids)), "text_sha256": checks})
-
-    return placed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "doc_id long, ids array<int>, n_pieces int, text_sha256 string")
+    def read(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        chunks = _Chunks({w: i.tobytes() for w, i in zip(words["word"], words["ids"])})
+        done = []
+        for names, texts in _unpacked(block["texts"]):
+            for name, text in zip(names, texts):
+                ids = np.frombuffer(b"".join(map(chunks.__getitem__, CHUNK.findall(text))), np.int32)
+                done.append((name, ids, len(ids), hashlib.sha256(restore(ids, written)).hexdigest()))
+        return pd.DataFrame(done, columns=["id", "ids", "n_pieces", "text_sha256"])
+
+    encoded = packed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "id string, ids array<int>, n_pieces int, text_sha256 string")
+    return encoded.select(F.col("id").cast("long").alias("doc_id"), "ids", "n_pieces", "text_sha256")
 
 
 def restore(ids: np.ndarray, written: list[bytes]) -> bytes:

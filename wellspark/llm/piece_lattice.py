@@ -4,8 +4,8 @@ A text is cut into words that no piece crosses. Every distinct word of the
 corpus is encoded once: its substrings up to the longest piece are equi-joined
 to the piece table, the hits are the edges of the word's lattice, and a fold over
 them, ordered by their ends, keeps the best path to each position (Viterbi).
-Documents travel in compressed blocks and read their words from the dictionary
-of their block.
+Documents travel in compressed blocks of word numbers and read the ids from the
+dictionary of their block.
 
 A piece costs the logarithm of its rank in the vocabulary, as word frequencies
 fall by rank. Characters without a piece are written as bytes, so decoding gives
@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ ID_BITS, START_BITS, COST_AT, END_AT = 20, 7, 32, 56
 TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
 #: Documents that share a dictionary of words.
-BLOCK_DOCS = 5000
+BLOCK_DOCS = 4000
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,8 @@ class Vocabulary:
         return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(SPACE, " ").encode() for p in self.pieces]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """(piece, id, cost) of the pieces that can stand in a text."""
-        rows = [(p, i, round(1000 * math.log(i + 2))) for i, p in enumerate(self.pieces) if p and not re.fullmatch("<0x[0-9A-F]{2}>", p)]
+        """(piece, id, cost) of the pieces that can stand in a text, written with real spaces."""
+        rows = [(p.replace(SPACE, " "), i, round(1000 * math.log(i + 2))) for i, p in enumerate(self.pieces) if p and not re.fullmatch("<0x[0-9A-F]{2}>", p)]
         return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "cost"]), "piece string, id long, cost long")
 
 
@@ -80,10 +81,9 @@ def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, edge) for each substring of a word that is a piece, and for single characters that aren't."""
     longest = max(map(len, vocabulary.pieces))
     size = F.length("word")
-    visible = F.translate("word", f" {SPACE}", f"{SPACE} ")  # a text's own ▁ is no piece
     starts = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("size"))
-    parts = spans.select("word", "start", "size", F.substring(visible, F.col("start"), F.col("size")).alias("piece"))
+    parts = spans.select("word", "start", "size", F.substring("word", F.col("start"), F.col("size")).alias("piece"))
     found = parts.join(F.broadcast(vocabulary.table(words.sparkSession)), "piece", "left").filter("id IS NOT NULL OR size = 1")
     end = F.shiftleft((F.col("start") + F.col("size") - 1).cast("long"), END_AT)
     cost = F.shiftleft(F.coalesce("cost", F.octet_length("piece") * F.lit(BYTE_COST).cast("long")), COST_AT)
@@ -135,33 +135,67 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return paths.select("word", _ids(F.col("word"), F.col("best"), vocabulary.byte_ids).alias("ids"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """(block, texts): up to BLOCK_DOCS neighbouring documents in one compressed value, named by its checksum."""
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_DOCS):
-                rows = batch[start : start + BLOCK_DOCS]
-                texts = zstandard.compress(pickle.dumps((rows["id"].tolist(), rows["text"].tolist())))
-                yield pd.DataFrame({"block": [xxhash.xxh64_intdigest(texts) >> 1], "texts": [texts]})
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+
+class _Runs:
+    """Many short arrays in one; ``take`` joins those of the given numbers."""
+
+    def __init__(self, parts: list):
+        self.sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.values = np.concatenate(parts)
+
+    def take(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.values[np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - ends + sizes, sizes)]
 
-    # Ids travel as text: a column of numbers with nulls would be rounded.
-    return docs.select(F.col("doc_id").cast("string").alias("id"), F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text")).mapInPandas(pack, "block long, texts binary")
 
+def _numbered(texts: pd.Series) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct words of some texts, and each text as numbers of these words."""
+    chunks, words = _Numbers(), _Numbers()
+    rows = [np.fromiter(map(chunks.__getitem__, CHUNK.findall(text)), np.int32) for text in texts]
+    parts = _Runs([np.fromiter(map(words.__getitem__, WORD.findall(chunk)), np.int32) for chunk in chunks])
+    return list(words), [parts.take(row) for row in rows]
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.Series, list[str], list[np.ndarray]]]:
+    """(block, ids, words, numbered texts) of up to BLOCK_DOCS neighbouring documents.
+
+    A block is named by its place and its words, so two runs over a table agree on it.
+    """
+    place = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_DOCS):
+            rows = batch[start : start + BLOCK_DOCS]
+            words, texts = _numbered(rows["text"])
+            yield xxhash.xxh64_intdigest("".join(words), place) >> 1, rows["id"], words, texts
+            place += 1
 
-def _unpacked(blocks: pd.Series) -> Iterator[tuple[list[str], list[str]]]:
-    return (pickle.loads(zstandard.decompress(b)) for b in blocks)
 
+def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block, _, words, _ in _blocks(batches):
+        yield pd.DataFrame({"block": block, "number": np.arange(len(words), dtype=np.int32), "word": words})
 
-class _Chunks(dict):
-    """The ids of chunks as bytes, put together from those of their words when first asked for."""
 
-    def __init__(self, words: dict[str, bytes]):
-        self.words = words
+def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block, ids, _, texts in _blocks(batches):
+        # Bytes of equal weight side by side compress best.
+        numbers = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes()
+        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((ids.tolist(), list(map(len, texts)), numbers)))]})
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = b"".join(map(self.words.__getitem__, WORD.findall(chunk)))
-        return ids
+
+def _unpacked(packed: bytes) -> Iterator[tuple[str | None, np.ndarray]]:
+    """(id, word numbers) of each document of a packed block."""
+    ids, sizes, numbers = pickle.loads(zstandard.decompress(packed))
+    numbers = np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+    return zip(ids, np.split(numbers, np.cumsum(sizes)[:-1]))
 
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -171,33 +205,30 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text is the single space put before every text. Other columns
     are ignored. A block holds at most BLOCK_DOCS documents, whatever their ids, so
     repeated or missing ids gather nowhere.
+
+    ``docs`` is read twice, and both times must give its rows in the same order, as
+    a stored table does; otherwise the job fails. Write the result of a shuffle first.
     """
-    packed = _packed(docs)
+    # Ids travel as text: a column of numbers with nulls would be rounded.
+    rows = docs.select(F.col("doc_id").cast("string").alias("id"), F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def words_of_block(block: pd.DataFrame) -> pd.DataFrame:
-        chunks = set()
-        for _, texts in _unpacked(block["texts"]):
-            for text in texts:
-                chunks.update(CHUNK.findall(text))
-        return pd.DataFrame({"block": block["block"].iloc[0], "word": list(set().union(*map(WORD.findall, chunks)))})
-
-    used = packed.groupBy("block").applyInPandas(words_of_block, "block long, word string").filter("word IS NOT NULL").repartition(tasks, "word")
-    # Counting blocks keeps the columns of ``used``, so one shuffle serves this and the join.
-    distinct = used.groupBy("word").agg(F.count("block").alias("blocks")).filter("blocks > 0").select("word")
-    dictionary = used.join(encode_words(distinct, vocabulary).hint("merge"), "word")
-
-    written = vocabulary.written
-
-    def read(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        chunks = _Chunks({w: i.tobytes() for w, i in zip(words["word"], words["ids"])})
+    used = rows.mapInPandas(_words_of_blocks, "block long, number int, word string").filter("word IS NOT NULL").repartition(tasks, "word")
+    # The filter keeps all columns of ``used``, so one shuffle serves this and the join.
+    distinct = used.groupBy("word").agg(F.max("block").alias("block"), F.max("number").alias("number")).filter("block >= 0 AND number >= 0").select("word")
+    dictionary = used.join(encode_words(distinct, vocabulary).hint("merge"), "word").select("block", "number", "ids")
+    written = _Runs([np.frombuffer(w, np.uint8) for w in vocabulary.written])
+
+    def read(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if packed.empty or words.empty:
+            raise ValueError("the documents came in another order when read again; store them first")
+        pieces = _Runs(words.sort_values("number")["ids"].tolist())
         done = []
-        for names, texts in _unpacked(block["texts"]):
-            for name, text in zip(names, texts):
-                ids = np.frombuffer(b"".join(map(chunks.__getitem__, CHUNK.findall(text))), np.int32)
-                done.append((name, ids, len(ids), hashlib.sha256(restore(ids, written)).hexdigest()))
+        for name, numbers in _unpacked(packed["texts"].iloc[0]):
+            ids = pieces.take(numbers)
+            done.append((name, ids, len(ids), hashlib.sha256(written.take(ids)[1:]).hexdigest()))
         return pd.DataFrame(done, columns=["id", "ids", "n_pieces", "text_sha256"])
 
+    packed = rows.mapInPandas(_packed_blocks, "block long, texts binary")
     encoded = packed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "id string, ids array<int>, n_pieces int, text_sha256 string")
     return encoded.select(F.col("id").cast("long").alias("doc_id"), "ids", "n_pieces", "text_sha256")
 

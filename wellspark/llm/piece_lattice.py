@@ -44,7 +44,7 @@ ID_BITS, START_BITS, COST_AT, END_AT = 20, 7, 32, 56
 TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
 #: Documents that share a dictionary of words.
-BLOCK_DOCS = 4000
+BLOCK_DOCS = 2000
 
 
 @dataclass(frozen=True)
@@ -135,14 +135,6 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return paths.select("word", _ids(F.col("word"), F.col("best"), vocabulary.byte_ids).alias("ids"))
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        return number
-
-
 class _Runs:
     """Many short arrays in one; ``take`` joins those of the given numbers."""
 
@@ -157,38 +149,36 @@ class _Runs:
         return self.values[np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - ends + sizes, sizes)]
 
 
-def _numbered(texts: pd.Series) -> tuple[list[str], list[np.ndarray]]:
-    """The distinct words of some texts, and each text as numbers of these words."""
-    chunks, words = _Numbers(), _Numbers()
-    rows = [np.fromiter(map(chunks.__getitem__, CHUNK.findall(text)), np.int32) for text in texts]
-    parts = _Runs([np.fromiter(map(words.__getitem__, WORD.findall(chunk)), np.int32) for chunk in chunks])
-    return list(words), [parts.take(row) for row in rows]
-
-
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.Series, list[str], list[np.ndarray]]]:
-    """(block, ids, words, numbered texts) of up to BLOCK_DOCS neighbouring documents.
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame, dict[str, None], dict[str, int]]]:
+    """(block, documents, chunks, words) of up to BLOCK_DOCS neighbouring documents.
 
-    A block is named by its place and its words, so two runs over a table agree on it.
+    Chunks and the numbers of words follow their first use. A block is named by its
+    place and its words, so two runs over a table agree on it.
     """
     place = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start in range(0, len(batch), BLOCK_DOCS):
-            rows = batch[start : start + BLOCK_DOCS]
-            words, texts = _numbered(rows["text"])
-            yield xxhash.xxh64_intdigest("".join(words), place) >> 1, rows["id"], words, texts
+            docs = batch[start : start + BLOCK_DOCS]
+            chunks = {}
+            for text in docs["text"]:
+                chunks.update(dict.fromkeys(CHUNK.findall(text)))
+            words = dict.fromkeys(word for chunk in chunks for word in WORD.findall(chunk))
+            yield xxhash.xxh64_intdigest("".join(words), place) >> 1, docs, chunks, dict(zip(words, range(len(words))))
             place += 1
 
 
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, _, words, _ in _blocks(batches):
-        yield pd.DataFrame({"block": block, "number": np.arange(len(words), dtype=np.int32), "word": words})
+    for block, _, _, words in _blocks(batches):
+        yield pd.DataFrame({"block": block, "number": np.arange(len(words), dtype=np.int32), "word": list(words)})
 
 
 def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, ids, _, texts in _blocks(batches):
+    for block, docs, chunks, words in _blocks(batches):
+        parts = {chunk: np.array([words[w] for w in WORD.findall(chunk)], np.int32).tobytes() for chunk in chunks}
+        texts = [b"".join(map(parts.__getitem__, CHUNK.findall(text))) for text in docs["text"]]
         # Bytes of equal weight side by side compress best.
-        numbers = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes()
-        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((ids.tolist(), list(map(len, texts)), numbers)))]})
+        numbers = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, 4).T.tobytes()
+        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((docs["id"].tolist(), [len(t) // 4 for t in texts], numbers)))]})
 
 
 def _unpacked(packed: bytes) -> Iterator[tuple[str | None, np.ndarray]]:

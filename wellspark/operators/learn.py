@@ -175,16 +175,18 @@ def assign_nearest(df: DataFrame, features: Sequence[str], centers: np.ndarray,
     return df.withColumn(name, best)
 
 
-def lloyd_refine(df: DataFrame, features: Sequence[str], centers: np.ndarray, max_rounds: int = 50) -> tuple[np.ndarray, DataFrame]:
-    """Lloyd steps until the assignment is stable, so every row is nearest to
-    its own cluster mean; each step is one aggregate per cluster."""
+def lloyd_refine(df: DataFrame, features: Sequence[str], centers: np.ndarray, max_rounds: int = 1000) -> tuple[np.ndarray, DataFrame]:
+    """Lloyd steps until no centre moves by more than rounding, so every row is
+    nearest to its own cluster mean; each step is one aggregate per cluster.
+    Raises if ``max_rounds`` steps are not enough."""
+    size = np.abs(centers).max()
     for _ in range(max_rounds):
         assigned = assign_nearest(df, features, centers)
         stats = assigned.groupBy("cluster").agg(*[F.avg(col(f)).alias(f) for f in features]).collect()
         new = centers.copy()
         for r in stats:
             new[r["cluster"]] = [r[f] for f in features]
-        if np.allclose(new, centers, rtol=0, atol=0):
+        if np.allclose(new, centers, rtol=0, atol=1e-12 * size):
             return centers, assigned
         centers = new
-    return centers, assign_nearest(df, features, centers)
+    raise RuntimeError(f"the cluster centres still move after {max_rounds} steps")

@@ -23,9 +23,9 @@ def csv_header_validation(csv_files: DataFrame, experiments: DataFrame, header:
 
     Reading such a file by position would put values in the wrong columns.
     """
-    std = sorted(header.split(","))
+    std = sorted(set(header.split(",")))
     files = input_files(csv_files, experiments).filter(~F.col("header").eqNullSafe(F.lit(header)))
-    same = F.array_sort(F.split(F.col("header"), ",")) == F.array(*[F.lit(c) for c in std])
+    same = F.array_sort(F.array_distinct(F.split(F.col("header"), ","))) == F.array(*[F.lit(c) for c in std])
     return files.select("file_path", "experiment_id", F.coalesce(same, F.lit(False)).alias("same_columns"))
 
 

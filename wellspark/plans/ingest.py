@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.operators.merge import discover_experiments, input_files, join_plate_maps, input_rows, merge_audit
-from wellspark.plans.store import PARTITION_COLUMN, append_rows, committed_experiments, read_store, write_experiments
+from wellspark.plans.store import PARTITION_COLUMN, append_rows, committed_experiments, interrupted_experiments, read_store, write_experiments
 from wellspark.sources.tables import AssayTables
 
+#: Table of run reports inside a store; readers of the cells pass over it.
+REPORTS = "_reports"
+
 
 def _ids(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.collect())
@@ -33,7 +36,7 @@ def ingest_experiments(spark: SparkSession, tables: AssayTables, store: str) ->
     Partial output of an interrupted earlier run is replaced.
     """
     plan = discover_experiments(tables.experiments, tables.csv_files)
-    done = set(committed_experiments(spark, store))
+    done = set(committed_experiments(spark, store)) - set(interrupted_experiments(spark, store))
     todo = _ids(plan.filter(F.col("status") == "ok").select("experiment_id"))
     pending = [e for e in todo if e not in done]
     if pending:
@@ -77,17 +80,20 @@ def stored_files(spark: SparkSession, store: str, schema, experiment_ids: list[s
 def append_new_files(spark: SparkSession, tables: AssayTables, store: str, schema) -> DataFrame:
     """Append the merged rows of input files that are not in the store yet.
 
-    A file's rows land in one job commit, so a file is either fully stored or
-    absent; which files are stored is read from the store itself (file_path of
-    the affected partitions only), so a rerun never appends a file twice.
+    Which files are stored is read from the store itself (file_path of the
+    affected partitions only), so a rerun never appends a file twice. Experiments
+    that an earlier run left with part of their rows are written anew, with all
+    their files.
     """
     files = input_files(tables.csv_files, tables.experiments)
     candidates = _ids(files.select("experiment_id").distinct())
-    present = stored_files(spark, store, schema, candidates)
+    partial = [e for e in interrupted_experiments(spark, store) if e in set(candidates)]
+    present = stored_files(spark, store, schema, [e for e in candidates if e not in partial])
     new_files = files.join(present, ["experiment_id", "file_path"], "left_anti")
     cells = join_plate_maps(input_rows(tables.measurements, new_files), tables.plate_maps)
-    touched = append_rows(cells, store)
-    return new_files.select("experiment_id", "file_path", "arrived_at").withColumn("appended", F.col("experiment_id").isin(touched) if touched else F.lit(False))
+    write_experiments(cells, store, partial)
+    touched = partial + append_rows(cells.filter(~F.col(PARTITION_COLUMN).isin(partial)), store)
+    return new_files.select("experiment_id", "file_path", "arrived_at").withColumn("appended", F.col("experiment_id").isin(touched))
 
 
 def merged_cells_schema(tables: AssayTables):
@@ -97,12 +103,15 @@ def merged_cells_schema(tables: AssayTables):
 
 def run_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the tables of ``folder`` into ``store`` (a fresh folder under the
-    checkpoint folder when not given) and return the stored cells."""
+    checkpoint folder when not given) and return the stored cells.
+
+    The report of the run, with its merge audit, is added to the table
+    ``_reports`` in the store."""
     from wellspark.session import scratch_path
 
     tables = AssayTables.load(spark, folder)
     store = store or scratch_path(spark, "cells-store")
-    ingest_experiments(spark, tables, store)
+    ingest_experiments(spark, tables, store).write.mode("append").parquet(f"{store.rstrip('/')}/{REPORTS}")
     return read_store(spark, store, merged_cells_schema(tables))
 
 

@@ -5,11 +5,15 @@ holds a ``_committed`` marker. Partitions are written with dynamic partition
 overwrite, so a job replaces exactly the partitions it writes and leaves all
 others byte-for-byte; markers are written after the job commit. A run that
 stops half-way leaves at most unmarked partitions, which the next run treats
-as not stored and replaces. Names starting with ``_`` are ignored by readers.
+as not stored and replaces. An append puts an ``_appending-`` marker beside the
+rows it adds to and takes it away when all of them have landed; one that is left
+tells the next run to write that experiment anew. Names starting with ``_`` are
+ignored by readers.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,7 @@ from wellspark.functions.names import q
 
 PARTITION_COLUMN = "experiment_id"
 COMMIT_MARKER = "_committed"
+APPEND_MARKER = "_appending-"
 
 
 def _jvm(spark: SparkSession):
@@ -53,6 +58,18 @@ def committed_experiments(spark: SparkSession, store: str) -> list[str]:
     return sorted(out)
 
 
+def interrupted_experiments(spark: SparkSession, store: str) -> list[str]:
+    """Experiments that a stopped merge or append left with part of their rows."""
+    jvm = _jvm(spark)
+    fs, root = _fs(spark, store)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    named = lambda path: unescape(path.getName()[len(PARTITION_COLUMN) + 1 :])
+    folders = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{PARTITION_COLUMN}=*")) or []
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{PARTITION_COLUMN}=*/{APPEND_MARKER}*")) or []
+    uncommitted = {named(f.getPath()) for f in folders} - set(committed_experiments(spark, store))
+    return sorted(uncommitted | {named(m.getPath().getParent()) for m in markers})
+
+
 def mark_committed(spark: SparkSession, store: str, experiment_ids: Iterable[str]) -> None:
     jvm = _jvm(spark)
     for e in experiment_ids:
@@ -84,13 +101,22 @@ def write_experiments(cells: DataFrame, store: str, experiment_ids: list[str]) -
 
 
 def append_rows(cells: DataFrame, store: str) -> list[str]:
-    """Append rows to their experiments' partitions; returns the experiments touched."""
+    """Append rows to their experiments' partitions; returns the experiments touched.
+
+    If the append stops half-way, :func:`interrupted_experiments` names them.
+    """
     spark = cells.sparkSession
     touched = [r[0] for r in cells.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
         return []
+    name = APPEND_MARKER + uuid.uuid4().hex
+    markers = [_fs(spark, f"{partition_path(spark, store, e)}/{name}") for e in touched]
+    for fs, marker in markers:
+        fs.create(marker, False).close()
     cells.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(store)
     mark_committed(spark, store, touched)
+    for fs, marker in markers:
+        fs.delete(marker, False)
     return touched
 
 

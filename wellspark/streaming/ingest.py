@@ -5,8 +5,9 @@ size_bytes, arrived_at, header), for example parquet files dropped into a
 landing folder by the instrument's uploader. Each micro-batch reads the rows of
 its new files, joins them with the plate maps and appends them to the stored
 cells table. The stream's checkpoint records which arrivals were processed; a
-replayed micro-batch skips files already present in the store, so a restart
-neither loses nor repeats a file. Late files are merged like any other.
+replayed micro-batch skips files already present in the store and writes
+experiments anew whose append had stopped half-way, so a restart neither loses
+nor repeats a file. Late files are merged like any other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wellspark.operators.merge import input_files, input_rows, join_plate_maps
-from wellspark.plans.store import PARTITION_COLUMN, append_rows, read_store
+from wellspark.plans.store import PARTITION_COLUMN, append_rows, interrupted_experiments, read_store, write_experiments
+from wellspark.session import cut_lineage
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -69,14 +71,22 @@ def stream_merge(
         if not exps:
             return
         stored = read_store(spark, store, cells_schema, committed_only=False).filter(F.col(PARTITION_COLUMN).isin(exps))
-        pending = files.join(stored.select("experiment_id", "file_path").distinct(), ["experiment_id", "file_path"], "left_anti")
+        partial = [e for e in interrupted_experiments(spark, store) if e in exps]
+        in_partial = F.col(PARTITION_COLUMN).isin(partial)
+        present = stored.filter(~in_partial).select("experiment_id", "file_path").distinct()
+        pending = files.join(present, ["experiment_id", "file_path"], "left_anti")
         # The listing of one micro-batch is small (bounded by files per trigger); fixing it
         # before the append keeps the store read from seeing the rows being written.
         listed = pending.collect()
         if not listed:
             return
         new = spark.createDataFrame(listed, "experiment_id string, file_path string")
-        append_rows(join_plate_maps(rows_for(new), plate_maps), store)
+        cells = join_plate_maps(rows_for(new), plate_maps)
+        if partial:
+            # Only files of the stopped batch, which is this one, can be incomplete.
+            whole = cut_lineage(stored.filter(in_partial).join(new, ["experiment_id", "file_path"], "left_anti"), "whole-files")
+            write_experiments(cells.unionByName(whole), store, partial)
+        append_rows(cells.filter(~in_partial), store)
 
     writer = arrivals.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -228,13 +228,20 @@ def _per_axis(points: DataFrame, fn) -> DataFrame:
 
 
 def scatter_marginals(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _conditioned(scatter_points(spark, folder))
-    return _per_axis(pts, lambda d: dist.box_stats(d, "value", ["condition"]))
+    return _marginals(scatter_points(spark, folder))
+
+
+def _marginals(points: DataFrame) -> DataFrame:
+    return _per_axis(_conditioned(points), lambda d: dist.box_stats(d, "value", ["condition"]))
 
 
 def joint_density(spark: SparkSession, folder: str) -> DataFrame:
     """Marginal KDE of x and y per treatment, scaled by the treatment's share of rows with a curve."""
-    pts = _conditioned(scatter_points(spark, folder))
+    return _joint_density(scatter_points(spark, folder))
+
+
+def _joint_density(points: DataFrame) -> DataFrame:
+    pts = _conditioned(points)
     curves = _per_axis(pts, lambda d: dist.kde_curves(d, "value", ["condition"]))
     stats = _per_axis(pts, lambda d: dist.curve_stats(d.withColumnRenamed("value", "_v"), "_v", ["condition"], dist.KDE_CUT, dist.KDE_GRID).select("condition", "n"))
     from pyspark.sql.window import Window
@@ -293,6 +300,40 @@ def explore_density_panels(
         bg.unpersist()
 
 
+def explore_scatter_panels(spark: SparkSession, folder: str, donors: tuple[str, ...] = (), group: str | None = None) -> DataFrame:
+    """The scatter exploration in one go: histogram by donor, points, marginals and joint density.
+
+    The filtered cells are persisted once and every view reads them. Returns one
+    long table: view ('histogram', 'scatter', 'marginal' or 'density'), panel (the
+    axis of marginals and densities), donor_id, condition, measure (the statistic
+    of a marginal), i (bin or grid index), x (bin start, point or grid point) and
+    y (count, point, statistic or density). Without ``donors`` the histogram shows
+    the default donors and the other views all of them.
+    """
+    bg = filter_donors_group(background_filtered(spark, folder), list(donors), group).persist()
+    columns = {"view": "string", "panel": "string", "donor_id": "string", "condition": "string", "measure": "string", "i": "int", "x": "double", "y": "double"}
+
+    def view(name: str, rows: DataFrame, **given: str) -> DataFrame:
+        values = {"view": F.lit(name)} | {c: F.col(source) for c, source in given.items()}
+        return rows.select(*[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+
+    try:
+        points = scatter_rows(_level_rows(bg, "well")).persist()
+        bins = dist.histogram(filter_donors(bg, list(donors or DEFAULT_DONORS)), HISTOGRAM_FEATURE, hue="donor_id")
+        marginals = _marginals(points)
+        statistics = [c for c in marginals.columns if c not in ("axis", "condition")]
+        marginals = marginals.select("axis", "condition", *[F.col(c).cast("double").alias(c) for c in statistics])
+        out = view("histogram", bins, donor_id="donor_id", i="bin", x="bin_lo", y="count")
+        out = out.union(view("scatter", points, donor_id="donor_id", condition="condition", x="x", y="y"))
+        out = out.union(view("marginal", marginals.unpivot(["axis", "condition"], statistics, "measure", "value"), panel="axis", condition="condition", measure="measure", y="value"))
+        out = out.union(view("density", _joint_density(points), panel="axis", condition="condition", i="i", x="x", y="density"))
+        written = _materialise(out)
+        points.unpersist()
+        return written
+    finally:
+        bg.unpersist()
+
+
 def _materialise(df: DataFrame) -> DataFrame:
     """Write the small result to the checkpoint folder so it outlives the persisted input."""
     from wellspark.session import cut_lineage

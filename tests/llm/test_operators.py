@@ -114,6 +114,15 @@ def test_order_minhash_follows_edits_and_order(spark):
     assert got[1]["fingerprint"] == got[2]["fingerprint"] and got[2]["near_next"] == 1 and got[1]["n_chars"] == len(whole)
 
 
+def test_order_minhash_counts_repeated_lines(spark):
+    line, rest = text(12, 12), text(13, 100)
+    repeated = lambda n: "\n".join([line] * n + [rest])
+    rows = [(n, repeated(3), repeated(n)) for n in (3, 6, 1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, edited_text string").withColumn("next_id", F.lit(3).cast("long"))
+    near = {r["doc_id"]: r["near_edited"] for r in order_minhash.compare_versions(frame).collect()}
+    assert near[3] == 1 and near[1000] < 0.2 < near[6] < 1
+
+
 def test_toxicity_on_held_out_labels(spark):
     docs = [(i, text(i, 60) + (" vile rot" if i % 4 == 0 else "")) for i in range(800)] + [(900, None), (901, "")]
     labels = [(i, int(i % 4 == 0)) for i in range(800)] + [(5, None)]

@@ -8,10 +8,11 @@ order, so the share of equal sketches follows the edit distance where plain
 MinHash sees only the set.
 
 The rankings are rotations of one order: sketch j selects the first two k-mers
-from its own starting point on, going around at the end. Occurrences of one
-k-mer rank next to each other. So one sort of a text's k-mers serves all
-sketches. Everything is a DataFrame expression over one row; no text is split
-into rows.
+from its own starting point on, going around at the end, so one order of a
+text's k-mers serves all sketches. K-mers are hashed together with their
+occurrence number before they are ranked, so each occurrence has a place of its
+own in the order. Everything is a DataFrame expression over one row; no text is
+split into rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ POSITION = (1 << POSITION_BITS) - 1
 
 
 def _kmers(words: Column) -> Column:
-    """Sorted numbers of hash and position, one for each k-mer; a shorter text is one k-mer."""
+    """Sorted numbers of hash and position, one for each k-mer, equal k-mers side by side; a shorter text is one k-mer."""
     last = F.greatest(F.size(words) - KMER_WORDS, F.lit(0))
 
     def number(i: Column) -> Column:
@@ -40,6 +41,27 @@ def _kmers(words: Column) -> Column:
     return F.sort_array(F.transform(F.sequence(F.lit(0), last), number))
 
 
+def _run_starts(kmers: Column) -> Column:
+    """Where the occurrences of each k-mer begin in ``_kmers``, and the number of k-mers as the end."""
+    kmer = lambda i: F.shiftright(F.get(kmers, i), POSITION_BITS)
+    begins = F.filter(F.sequence(F.lit(0), F.size(kmers) - 1), lambda i: (i == 0) | (kmer(i) != kmer(i - 1)))
+    return F.concat(begins, F.array(F.size(kmers)))
+
+
+def _ranked(kmers: Column, starts: Column) -> Column:
+    """``_kmers`` in the order of their hashes with the occurrence number; first occurrences keep their hash."""
+
+    def occurrences(start: Column, run: Column) -> Column:
+        end = F.coalesce(F.get(starts, run + 1), start)
+        return F.transform(F.slice(kmers, start + 1, end - start), numbered)
+
+    def numbered(x: Column, n: Column) -> Column:
+        hashed = F.xxhash64(F.shiftright(x, POSITION_BITS), n).bitwiseAND(F.lit(~POSITION))
+        return F.when(n == 0, x).otherwise(hashed.bitwiseOR(x.bitwiseAND(F.lit(POSITION))))
+
+    return F.sort_array(F.flatten(F.transform(starts, occurrences)))
+
+
 def _selected(kmers: Column) -> Column:
     """An int for each sketch: its number and 16 bits of the hash of its two k-mers in text order."""
     size = F.size(kmers)
@@ -71,13 +93,15 @@ def add_sketches(frame: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Replace text columns by fingerprints: ``texts`` names the new column of each.
 
     A fingerprint is an array of ints, one for each sketch. Null counts as the
-    empty text. Words, k-mers and selection are projections of their own, so
-    each is computed once however often the next refers to it.
+    empty text. Words, k-mers, their order and selection are projections of their
+    own, so each is computed once however often the next refers to it.
     """
     others = [c for c in frame.columns if c not in texts]
     words = frame.select(*others, *[F.split(F.trim(F.coalesce(t, F.lit(""))), r"\s+").alias(t) for t in texts])
     kmers = words.select(*others, *[_kmers(F.col(t)).alias(t) for t in texts])
-    return kmers.select(*others, *[_selected(F.col(t)).alias(name) for t, name in texts.items()])
+    runs = kmers.select(*others, *texts, *[_run_starts(F.col(t)).alias(f"{t} starts") for t in texts])
+    ranked = runs.select(*others, *[_ranked(F.col(t), F.col(f"{t} starts")).alias(t) for t in texts])
+    return ranked.select(*others, *[_selected(F.col(t)).alias(name) for t, name in texts.items()])
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -67,6 +67,31 @@ def test_licences_by_patience_alignment(spark):
     assert got == {(1, "Apache-2.0 notice"): (1.0, 1), (2, "Apache-2.0 notice"): (1.0, 2), (6, "Apache-2.0 notice"): (1.0, 1)}
 
 
+def licenses_of(texts):
+    """The licences found in each text, without a session."""
+    templates = [license_scan.Template(name, body, 0.8) for name, body in license_scan.NOTICES.items()]
+    words = [license_scan.words_of(t) for t in texts]
+    return [{t.name.removesuffix(" notice") for t in templates if t.passages(w, set(w))} for w in words]
+
+
+def test_neighbouring_licences_are_told_apart():
+    expected = {
+        "Released under the BSD License": {"BSD"},
+        "Released under the BSD 3-Clause License": {"BSD-3-Clause"},
+        "Distributed under the MIT License": {"MIT"},
+        "Licensed under CC BY 4.0": {"CC-BY-4.0"},
+        "Licensed under CC BY-NC 3.0": {"CC-BY-NC-3.0"},
+        "Licensed under CC BY-NC-SA 4.0": {"CC-BY-NC-SA-4.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "Licensed under the Apache License, Version 1.1.": {"Apache-1.1"},
+        "Released under the BSD License and the MIT License": {"BSD", "MIT"},
+        "Released under the MIT or BSD License": {"BSD", "MIT"},
+        "Released under the Foo License": set(),
+    }
+    assert dict(zip(expected, licenses_of(expected))) == expected
+
+
 def plain_simhash(t):
     words = (t or "").encode().lower().split()
     grams = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -3,7 +3,9 @@
 Words that occur once in the text and once in the template anchor the alignment:
 their longest subsequence that rises in both is kept, and the gaps between are
 aligned the same way, where more words have become unique. The share of template
-words that find a partner is the coverage.
+words that find a partner is the coverage. Notices are so short that neighbouring
+licences differ in a word or two, so there the licence's name and version must
+agree as well.
 """
 
 from __future__ import annotations
@@ -16,12 +18,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.llm.license_texts import NOTICES
+from wellspark.llm.license_texts import NAMING_WORDS, NOTICES
 from wellspark.llm.words import words_of
 
 FOUND = "array<struct<license:string,coverage:double,passages:long,first_word:long,last_word:long>>"
 
 
+#: Templates of at most so many words are notices, which are told apart by name and version.
+NOTICE_WORDS = 20
+
+
+def is_naming(word: bytes) -> bool:
+    return word in NAMING_WORDS or len(word) == 1 and word.isdigit()
+
+
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, sorted by their first numbers, in which the second ones rise too."""
     ends: list[int] = []
@@ -72,7 +82,24 @@ class Template:
         self.name, self.words, self.least = name, words_of(text), least
         self.vocabulary = frozenset(self.words)
         self.needed = int(np.ceil(least * len(self.words) - 1e-9))
-        self.window = int(np.ceil(len(self.words) / least))
+        self.naming = [i for i, w in enumerate(self.words) if is_naming(w)] if len(self.words) <= NOTICE_WORDS else []
+        self.names = frozenset(self.words[i] for i in self.naming)
+        # another licence can be named within a notice: "under the BSD License and the MIT License"
+        self.window = 2 * len(self.words) if self.naming else int(np.ceil(len(self.words) / least))
+
+    def named_by(self, pairs: list[tuple[int, int]], text: list[bytes]) -> bool:
+        """Whether the aligned words hold the licence's whole name and version, and none of another licence lies between.
+
+        A name next to "or" or "and" is an alternative and does not count as part of this one.
+        """
+        if not self.naming:
+            return True
+        partners = dict(pairs)
+        if any(i not in partners for i in self.naming):
+            return False
+        aligned = set(partners.values())
+        others = (j for j in range(partners[self.naming[0]], pairs[-1][1]) if j not in aligned and is_naming(text[j]))
+        return all({text[j - 1], text[j + 1]} & {b"or", b"and"} for j in others)
 
     def passages(self, text: list[bytes], vocabulary: set[bytes]) -> list[tuple[float, int, int]]:
         """(coverage, first word, last word) of the passages of ``text`` that cover enough of the template.
@@ -81,6 +108,8 @@ class Template:
         coverage: enough different template words must be in the text, and
         enough words of one window must be template words.
         """
+        if not self.names <= vocabulary:
+            return []
         missing = len(self.words) - self.needed
         if len(self.vocabulary & vocabulary) < max(1, len(self.vocabulary) - missing):
             return []
@@ -92,8 +121,9 @@ class Template:
         for start in starts:
             if start < over:
                 continue
-            pairs = patience_pairs(self.words, text[start : start + self.window])
-            if len(pairs) >= self.needed:
+            window = text[start : start + self.window]
+            pairs = patience_pairs(self.words, window)
+            if len(pairs) >= self.needed and self.named_by(pairs, window):
                 found.append((len(pairs) / len(self.words), int(start) + pairs[0][1], int(start) + pairs[-1][1]))
                 over = found[-1][2] + 1
         return found

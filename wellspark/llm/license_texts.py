@@ -1,10 +1,33 @@
 """Notices by which texts name their licence, and the opening terms of common licences."""
 
+_UNDER = {
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "MIT": "Released under the MIT License.",
+    "ISC": "Released under the ISC License.",
+    "Zlib": "Released under the zlib License.",
+    "BSL-1.0": "Released under the Boost Software License, Version 1.0.",
+    "BSD": "Released under the BSD License.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "MPL-1.1": "Licensed under the Mozilla Public License, Version 1.1.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+    "EPL-1.0": "Licensed under the Eclipse Public License, Version 1.0.",
+    "EPL-2.0": "Licensed under the Eclipse Public License, Version 2.0.",
+    "GPL-1.0": "Licensed under the GNU General Public License, version 1.",
+    "GPL-2.0": "Licensed under the GNU General Public License, version 2.",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3.",
+    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
+    "LGPL-2.0": "Licensed under the GNU Library General Public License, version 2.",
+    "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+}
+_COMMONS = [f"BY{terms} {version}" for terms in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")]
+
 NOTICES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "MIT notice": "Released under the MIT License.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    **{f"{name} notice": text for name, text in _UNDER.items()},
+    **{f"CC-{terms.replace(' ', '-')} notice": f"Licensed under CC {terms}." for terms in _COMMONS},
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -26,3 +49,6 @@ NOTICES = {
         above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
 }
+
+#: Words that tell licences apart, besides the digits of their versions.
+NAMING_WORDS = frozenset("apache mit isc zlib boost bsd mozilla eclipse gnu general affero library lesser cc cc0 sa nd nc".encode().split())

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wellspark.llm import chat_format, decontaminate, license_scan, order_minhash, page_text, piece_lattice, revisits, simhash, toxicity, url_rules
+from wellspark.llm import chat_format, decontaminate, license_scan, license_texts, order_minhash, page_text, piece_lattice, revisits, simhash, toxicity, url_rules
 from wellspark.llm.components import connected_components
 
 WORDS = [f"{a}{b}" for a in "ba de fi go hu".split() for b in "ka le mi no su ta".split()]
@@ -69,9 +69,18 @@ def test_licences_by_patience_alignment(spark):
 
 def licenses_of(texts):
     """The licences found in each text, without a session."""
-    templates = [license_scan.Template(name, body, 0.8) for name, body in license_scan.NOTICES.items()]
-    words = [license_scan.words_of(t) for t in texts]
-    return [{t.name.removesuffix(" notice") for t in templates if t.passages(w, set(w))} for w in words]
+    templates = [license_scan.Template(name, body, 0.8) for name, body in license_scan.TEMPLATES.items()]
+    return [{t.name.removesuffix(" notice") for t, _ in license_scan.licenses_in(body, templates)} for body in texts]
+
+
+def test_whole_terms_name_their_licence():
+    terms = license_texts.TERMS
+    around = "the software and of the copyright this is in "
+    assert licenses_of(around * 20 + body + around * 20 for body in terms.values()) == [{name} for name in terms]
+    assert licenses_of(license_texts.HEADERS.values()) == [{name} for name in license_texts.HEADERS]
+    changed = terms["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")
+    without_title = terms["Apache-2.0"][terms["Apache-2.0"].index("1. Definitions") :]
+    assert licenses_of([changed, without_title, terms["MIT"] + terms["Apache-2.0"]]) == [{"BSD-3-Clause"}, {"Apache-2.0"}, {"MIT", "Apache-2.0"}]
 
 
 def test_neighbouring_licences_are_told_apart():

@@ -188,6 +188,17 @@ def test_article_without_template(spark):
     assert got == {i: f"T{i} & x\n\none two three{i} four" for i in range(6)} | {7: "", 9: "plain < text <b>"}
 
 
+def test_article_within_wrappers():
+    story = "<article><h1>Title</h1><p>The whole story of the day.</p></article>"
+    texts = lambda page: [text for _, text in page_text.page_tokens(page)[1]]
+    for name in ("content has-sidebar", "site has-header-image", "elementor-widget-container", "widget", "search"):
+        assert texts(f"<body><p>top</p><div class='{name}'>{story}</div>") == ["Title", "The whole story of the day."]
+        assert texts(f"<body><main><p>top</p><div id='{name}'>{story}</div></main>")[-2:] == ["Title", "The whole story of the day."]
+    assert texts("<body><div class='content has-sidebar'><p>plain</p></div><div class='sidebar'><p>side</p></div>") == ["plain"]
+    assert texts(f"<body>{story}<div class='related'><article><p>{'teaser ' * 50}</p></article></div>") == ["Title", "The whole story of the day."]
+    assert texts(f"<body><p>{'plain story ' * 9}</p><div class='comments'><article><p>reply</p></article></div>") == [("plain story " * 9).strip()]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_pieces_decode_to_the_text(spark):
     rows = [(1, "Hello  world\n\n the ▁x 世界 \U0001F600 "), (2, ""), (3, None), (None, "a" * 500), (5, text(1, 5000)), (5, "twice"), (6, "m². a_{b}___ " + " " * 40 + "\tend,"), (7, "\n")]

@@ -40,11 +40,15 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 CONTAINERS = set("html head body nav header footer aside form dialog menu article main section div ul ol dl table figure details fieldset".split())
 #: Elements that are never part of the article.
 ASIDE = set("head nav header footer aside form dialog menu".split())
-#: Parts of class names, ids and roles of elements around menus, notices, adverts and reader comments.
+#: Class names, ids and roles of elements around menus, notices, adverts and reader comments.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal overlay newsletter subscribe "
     "subscription signup login comment comments respond reply replies disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs header "
-    "masthead footer share sharing social related recommended widget widgets pagination pager toolbar search".split()
+    "masthead footer share sharing social related recommended widget widgets pagination pager toolbar search "
+    "site-header page-header site-footer page-footer main-menu nav-menu main-nav site-nav site-navigation main-navigation post-navigation widget-area "
+    "cookie-banner cookie-notice cookie-consent cookie-bar ad-banner ad-container ad-slot ad-wrapper comment-list comments-area comment-respond comment-form "
+    "share-buttons social-links social-share related-posts related-articles newsletter-signup search-form left-sidebar right-sidebar sidebar-left sidebar-right "
+    "disqus_thread contentinfo complementary".split()
 )
 #: A text line counts as template only if this many pages of its host have it.
 LEAST_PAGES = 5
@@ -58,7 +62,23 @@ def _set_aside(tag: str, attributes: str) -> bool:
     names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes)).lower().split()
     if tag in ("html", "body", "main", "article"):
         return any(re.match("comment|reply", n) for n in names)
-    return any(part in ASIDE_NAMES for n in names for part in re.split(r"[^a-z]+", n))
+    return any(n in ASIDE_NAMES for n in names)
+
+
+def _article_blocks(blocks: list[tuple[str, str, str]]) -> list[tuple[str, str]]:
+    """The blocks (place, text, kind) of the article.
+
+    An article element decides together with the main element around it. One
+    that lies in an element set aside can be a teaser or the article itself, so
+    it decides only if it has more text than the rest of the page.
+    """
+    kinds = {kind for *_, kind in blocks}
+    open_ = {"article", "main"} if kinds & {"article", "main"} else {""}
+    if "article" not in kinds and "wrapped" in kinds:
+        size = lambda wanted: sum(len(text) for _, text, kind in blocks if kind in wanted)
+        if size({"wrapped"}) > size(open_):
+            open_ = {"wrapped"}
+    return [(place, text) for place, text, kind in blocks if kind in open_]
 
 
 def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
@@ -68,16 +88,16 @@ def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
     the like count. Unclosed elements end with the element around them.
     """
     tags: list[str] = []
-    blocks: list[tuple[str, str, bool]] = []
-    open_: list[tuple[str, str, bool, bool]] = []  # tag, place, set aside, within an article
+    blocks: list[tuple[str, str, str]] = []
+    open_: list[tuple[str, str, bool, str]] = []  # tag, place, set aside, kind of article
     line: list[str] = []
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
         line.clear()
-        place, aside, article = open_[-1][1:] if open_ else ("", False, False)
+        place, aside, kind = open_[-1][1:] if open_ else ("", False, "")
         if text and not aside:
-            blocks.append((place, text, article))
+            blocks.append((place, text, kind))
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -97,14 +117,15 @@ def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
             if depth is not None:
                 del open_[depth:]
             continue
-        _, place, aside, article = open_[-1] if open_ else ("", "", False, False)
-        aside = aside or _set_aside(tag, found["attributes"])
-        open_.append((tag, f"{place}>{tag}", aside, article or tag in ("article", "main")))
+        _, place, aside, kind = open_[-1] if open_ else ("", "", False, "")
+        own = _set_aside(tag, found["attributes"])
+        if tag in ("article", "main") and kind in ("", "main") and not own:
+            aside, kind = False, "wrapped" if aside else tag
+        open_.append((tag, f"{place}>{tag}", aside or own, kind))
         tags.append(open_[-1][1])
     line.append(entities.unescape(page[at:]))
     end_block()
-    within = any(article for *_, article in blocks)
-    return tags, [(place, text) for place, text, article in blocks if article or not within]
+    return tags, _article_blocks(blocks)
 
 
 def _key(place: str, text: str = "") -> int:

@@ -184,13 +184,28 @@ def test_url_rules_match_plain_search(spark):
 def test_article_without_template(spark):
     page = "<html><body><nav><a>menu</a></nav><article><h1>T{0} &amp; x</h1><p>one <b>two</b>\n three{0}<br>four<p>Subscribe today<aside>ad</aside><script>'</p>'</script></article><div class='comments'><p>no</p></div><footer>f</footer>"
     rows = [(i, "http://h.org/1", page.format(i)) for i in range(6)] + [(7, None, None), (8, "http://h.org/2", ""), (9, "http://g.org/", "plain < text &lt;b&gt;")]
-    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").filter("page_id != 8")).collect()}
-    assert got == {i: f"T{i} & x\n\none two three{i} four" for i in range(6)} | {7: "", 9: "plain < text <b>"}
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"T{i} & x\n\none two three{i} four" for i in range(6)} | {7: "", 8: "", 9: "plain < text <b>"}
+
+
+def test_template_of_pages_without_article_element(spark):
+    menu = lambda i: "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in random.Random(i).sample(WORDS, 4))
+    story = lambda i: f"<h1>Title {i}</h1><div class='c2'><p>{text(i, 30)}</p><p>{text(i + 100, 30)}</p></div>"
+    first = lambda i: f"<body><div class='x1'><ul>{menu(i)}</ul></div><div class='x2'>Buy {WORDS[i % 3]} now</div>{story(i)}<div class='x3'>All rights reserved</div>"
+    second = lambda i: f"<body><table><tr><td>Old site</td></tr></table><div class='y'>{story(i)}</div>"
+    pages = [(i, first(i)) for i in range(14)] + [(i, second(i)) for i in range(20, 28)] + [(30, ""), (31, None), (32, "<body><p>alone</p>")]
+    rows = [(i, f"http://h.org/{i}", html) for i, html in pages]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    copies = [(i, f"http://c.org/{i}", f"<body><article><p>{text(1, 50)}</p><p>edit {i}</p></article>") for i in range(8)]
+    edited = page_text.extract_main_text(spark.createDataFrame(copies, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in edited} == {i: f"{text(1, 50)}\n\nedit {i}" for i in range(8)}
+    told = {i: f"Title {i}\n\n{text(i, 30)}\n\n{text(i + 100, 30)}" for i in [*range(14), *range(20, 28)]}
+    assert got == told | {30: "", 31: "", 32: "alone"}
 
 
 def test_article_within_wrappers():
     story = "<article><h1>Title</h1><p>The whole story of the day.</p></article>"
-    texts = lambda page: [text for _, text in page_text.page_tokens(page)[1]]
+    texts = lambda page: [b.text for b in page_text.page_blocks(page)]
     for name in ("content has-sidebar", "site has-header-image", "elementor-widget-container", "widget", "search"):
         assert texts(f"<body><p>top</p><div class='{name}'>{story}</div>") == ["Title", "The whole story of the day."]
         assert texts(f"<body><main><p>top</p><div id='{name}'>{story}</div></main>")[-2:] == ["Title", "The whole story of the day."]

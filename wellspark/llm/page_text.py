@@ -1,13 +1,14 @@
 """Main text of web pages by template deduction over the pages of each host.
 
-Pages of one host come from one template, so the tokens of the template (tags in
-their place, and fixed lines of text) occur equally often on each of them.
-Tokens with equal occurrence vectors form a class; the classes that cover a
-host's pages, nested by the elements around their tokens, are its template. What
-the template leaves open are slots, and the slots of the article hold the text.
-
-Vectors are never gathered: the hashes of (page, count) are folded by exclusive
-or, which is equal for equal vectors and combines before the shuffle, so a host
+Pages of one host come from a few templates. The tags of a template, nested by
+their places, stand on all pages of a layout, and so do its fixed lines of text.
+A line is part of the template if it is on a large share of the pages that have
+its place, so other layouts, blank pages and a page without the line don't
+matter. What the template leaves open are slots. A slot that varies holds text of
+the page; one that is filled from a small stock of lines, or with links, is a
+menu or an advert.
+
+Lines are counted by host and hash and combined before the shuffle, so a host
 with a third of all pages costs one row per token and task.
 """
 
@@ -15,8 +16,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -32,6 +33,7 @@ MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.S | re.I,
 )
+QUOTES = "\"'"
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements within a line of text; every other tag ends a block.
@@ -50,8 +52,11 @@ ASIDE_NAMES = set(
     "share-buttons social-links social-share related-posts related-articles newsletter-signup search-form left-sidebar right-sidebar sidebar-left sidebar-right "
     "disqus_thread contentinfo complementary".split()
 )
-#: A text line counts as template only if this many pages of its host have it.
+#: A text line counts as template only if this many pages of its host have it, and this share of those with its place.
 LEAST_PAGES = 5
+FIXED_SHARE = 0.5
+#: A slot varies if its lines are on fewer pages each, on average.
+STOCK_PAGES = 4
 #: Where templates are too large to go to every task, the pages of a host are dealt to so many groups.
 HOST_SHARES = 64
 
@@ -59,51 +64,76 @@ HOST_SHARES = 64
 def _set_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
-    names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes)).lower().split()
+    names = " ".join(m.strip(QUOTES) for m in NAMED.findall(attributes)).lower().split()
     if tag in ("html", "body", "main", "article"):
         return any(re.match("comment|reply", n) for n in names)
     return any(n in ASIDE_NAMES for n in names)
 
 
-def _article_blocks(blocks: list[tuple[str, str, str]]) -> list[tuple[str, str]]:
-    """The blocks (place, text, kind) of the article.
+class Block(NamedTuple):
+    """A block of text: its place, whether most of it is links, and the kind of article around it, if any."""
+
+    place: str
+    text: str
+    linked: bool
+    kind: str
+
+
+def _article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article.
 
     An article element decides together with the main element around it. One
     that lies in an element set aside can be a teaser or the article itself, so
     it decides only if it has more text than the rest of the page.
     """
-    kinds = {kind for *_, kind in blocks}
+    kinds = {b.kind for b in blocks}
     open_ = {"article", "main"} if kinds & {"article", "main"} else {""}
     if "article" not in kinds and "wrapped" in kinds:
-        size = lambda wanted: sum(len(text) for _, text, kind in blocks if kind in wanted)
+        size = lambda wanted: sum(len(b.text) for b in blocks if b.kind in wanted)
         if size({"wrapped"}) > size(open_):
             open_ = {"wrapped"}
-    return [(place, text) for place, text, kind in blocks if kind in open_]
+    return [b for b in blocks if b.kind in open_]
 
 
-def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
-    """The tags of a page in their places, and its article's blocks of text as (place, text).
+def _place(around: str, tag: str, attributes: str) -> str:
+    """The place of an element: the tags around it, each with its first class name or id, without numbers."""
+    name = NAMED.search(attributes) if tag not in ("html", "body") else None
+    return f"{around}>{tag}" + (f".{re.sub('[0-9]+', '', (name[1].strip(QUOTES).split() or [''])[0])}" if name else "")
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of text of a page's article, in their places.
 
     Without an article or main element, all blocks outside of menus, notices and
     the like count. Unclosed elements end with the element around them.
     """
-    tags: list[str] = []
-    blocks: list[tuple[str, str, str]] = []
+    blocks: list[Block] = []
     open_: list[tuple[str, str, bool, str]] = []  # tag, place, set aside, kind of article
     line: list[str] = []
+    links: list[str] = []
+    in_link = False
+
+    def add(text: str) -> None:
+        line.append(text)
+        if in_link:
+            links.append(text)
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
+        linked = 2 * len("".join(links).strip()) > len(text)
         line.clear()
+        links.clear()
         place, aside, kind = open_[-1][1:] if open_ else ("", False, "")
         if text and not aside:
-            blocks.append((place, text, kind))
+            blocks.append(Block(place, text, linked, kind))
 
     at = 0
     for found in MARKUP.finditer(page):
-        line.append(entities.unescape(page[at : found.start()]))
+        add(entities.unescape(page[at : found.start()]))
         at = found.end()
         tag = (found["tag"] or "").lower()
+        if tag == "a":
+            in_link = not found["close"]
         if not tag or tag in INLINE:
             continue
         if tag == "br":
@@ -112,6 +142,7 @@ def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
         end_block()
         if tag not in CONTAINERS:
             continue
+        in_link = False
         if found["close"]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if depth is not None:
@@ -121,11 +152,10 @@ def page_tokens(page: str) -> tuple[list[str], list[tuple[str, str]]]:
         own = _set_aside(tag, found["attributes"])
         if tag in ("article", "main") and kind in ("", "main") and not own:
             aside, kind = False, "wrapped" if aside else tag
-        open_.append((tag, f"{place}>{tag}", aside or own, kind))
-        tags.append(open_[-1][1])
-    line.append(entities.unescape(page[at:]))
+        open_.append((tag, _place(place, tag, found["attributes"]), aside or own, kind))
+    add(entities.unescape(page[at:]))
     end_block()
-    return tags, _article_blocks(blocks)
+    return _article_blocks(blocks)
 
 
 def _key(place: str, text: str = "") -> int:
@@ -133,46 +163,65 @@ def _key(place: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def token_counts(pages: DataFrame) -> DataFrame:
-    """(host, page, token, is_text, n): how often each token occurs on each page.
+def page_lines(pages: DataFrame) -> DataFrame:
+    """(host, page, place, line, linked): the different lines of text of each page, and a null line for each place.
 
-    ``page`` is a hash of the page's content. Every page has the tag token of the empty place once.
+    ``page`` is a hash of the page's content.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
                 name = _key("page", page)
-                tags, blocks = page_tokens(page)
-                rows += [(host, name, t, False, n) for t, n in Counter(map(_key, ["", *tags])).items()]
-                rows += [(host, name, t, True, n) for t, n in Counter(_key(*b) for b in blocks).items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "token", "is_text", "n"])
+                blocks = page_blocks(page)
+                places = {b.place: _key(b.place) for b in blocks}
+                rows += [(host, name, place, None, False) for place in places.values()]
+                rows += [(host, name, places[b.place], line, b.linked) for line, b in {_key(b.place, b.text): b for b in blocks}.items()]
+            frame = pd.DataFrame(rows, columns=["host", "page", "place", "line", "linked"], dtype=object)
+            yield frame.astype({"page": "int64", "place": "int64", "line": "Int64", "linked": bool})
 
-    return pages.select("host", "html").mapInPandas(count, "host string, page long, token long, is_text boolean, n int")
+    return pages.select("host", "html").mapInPandas(lines, "host string, page long, place long, line long, linked boolean")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed): the text tokens of each host's template, for ``pages`` (host, html).
+    """(host, fixed, closed): the fixed lines of each host's templates and the places of menus and adverts, for ``pages`` (host, html).
 
-    A class of equal occurrence vectors is part of the template if it holds a tag
-    and covers all different pages of the host, LEAST_PAGES at least. Exact
-    copies of a page count once, so a copied article is no template.
+    Exact copies of a page count once, so a copied article is no template.
     """
-    seen = token_counts(pages).dropDuplicates(["host", "page", "token"])
-    vectors = seen.groupBy("host", "token", "is_text").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
-    classes = (
-        vectors.filter(F.col("pages") >= LEAST_PAGES)
-        .groupBy("host", "pages", "vector")
-        .agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed"), F.bool_or(~F.col("is_text")).alias("tagged"))
-        .filter("tagged")
+    seen = page_lines(pages).dropDuplicates(["host", "page", "place", "line"])
+    lines = seen.groupBy("host", "place", "line").agg(F.count("*").alias("pages"), F.count_if("linked").alias("linked"))
+    often = (F.col("pages") >= LEAST_PAGES) & F.col("line").isNotNull()
+    places = lines.groupBy("host", "place").agg(
+        F.max(F.when(F.col("line").isNull(), F.col("pages"))).alias("all_pages"),
+        F.count("line").alias("stock"),
+        F.sum(F.when(F.col("line").isNotNull(), F.col("pages"))).alias("shown"),
+        F.sum("linked").alias("linked"),
+        F.collect_list(F.when(often, F.struct("line", "pages"))).alias("often"),
     )
-    nested = classes.groupBy("host").agg(F.max("pages").alias("all_pages"), F.collect_list(F.struct("pages", "fixed")).alias("classes"))
-    return nested.select("host", F.expr("flatten(transform(filter(classes, c -> c.pages = all_pages), c -> c.fixed))").alias("fixed")).filter("size(fixed) > 0")
+    fixed = F.transform(F.filter("often", lambda t: t["pages"] >= FIXED_SHARE * F.col("all_pages")), lambda t: t["line"])
+    closed = (F.col("all_pages") >= LEAST_PAGES) & ((F.col("shown") >= STOCK_PAGES * F.col("stock")) | (2 * F.col("linked") > F.col("shown")))
+    nested = places.select("host", fixed.alias("fixed"), F.when(closed, F.col("place")).alias("closed")).filter("size(fixed) > 0 or closed is not null")
+    return nested.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"), F.collect_list("closed").alias("closed"))
+
+
+def article_text(page: str, fixed: set[int], closed: set[int]) -> str:
+    """The text in the slots of a page that vary.
+
+    Slots within an article or main element always count. So do all slots of a
+    page that has text in no other, such as a list of links. An article element
+    with mostly fixed lines holds one of many edited copies, and keeps them.
+    """
+    found = page_blocks(page)
+    blocks = [b for b in found if _key(b.place, b.text) not in fixed] if fixed else found
+    if any(b.kind for b in found) and 2 * sum(len(b.text) for b in blocks) < sum(len(b.text) for b in found):
+        blocks = found
+    varying = [b for b in blocks if b.kind or _key(b.place) not in closed] if closed else blocks
+    return "\n\n".join(b.text for b in varying or blocks)
 
 
 def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``pages`` with their host's ``fixed`` lines.
+    """``pages`` with their host's ``fixed`` lines and ``closed`` slots.
 
     Written templates have a known size, and small ones go to every task. Others
     are dealt out by host and page hash, so no host lands in one task.
@@ -196,11 +245,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     placed = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
     @F.pandas_udf("string")
-    def article(html: pd.Series, fixed: pd.Series) -> pd.Series:
-        texts = []
-        for page, lines in zip(html, fixed):
-            template = set() if lines is None else set(lines)
-            texts.append("\n\n".join(text for place, text in page_tokens(page)[1] if not template or _key(place, text) not in template))
-        return pd.Series(texts, dtype=object)
-
-    return _with_template(placed, cut_lineage(host_templates(placed.select("host", "html")), "templates")).select("page_id", "url", article("html", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    def article(html: pd.Series, fixed: pd.Series, closed: pd.Series) -> pd.Series:
+        numbers = lambda found: set() if found is None else set(found)
+        return pd.Series([article_text(page, numbers(lines), numbers(places)) for page, lines, places in zip(html, fixed, closed)], dtype=object)
+
+    return _with_template(placed, cut_lineage(host_templates(placed.select("host", "html")), "templates")).select("page_id", "url", article("html", "fixed", "closed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -232,6 +232,18 @@ def test_pieces_decode_to_the_text(spark):
     assert "".join(vocabulary.pieces[i] for i in ids) == word and sum(cost[vocabulary.pieces[i]] for i in ids) == best[-1]
 
 
+def test_long_words_are_encoded_whole(spark):
+    pieces = ("▁", "世界和平好", *"世界和平好", "世界", *(f"<0x{b:02X}>" for b in range(256)))
+    vocabulary = piece_lattice.Vocabulary(pieces)
+    rows = [(1, "世界和平好" * 40), (2, "世界 é"), (3, "世界和平好" * 40 + "é 世界")]
+    got = {r["doc_id"]: r["ids"] for r in piece_lattice.encode_corpus(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), vocabulary).collect()}
+    accent = [pieces.index("<0xC3>"), pieces.index("<0xA9>")]
+    assert got == {1: [0] + [1] * 40, 2: [0, 7, 0, *accent], 3: [0] + [1] * 40 + [*accent, 0, 7]}
+    word = " 世界和平好世界é平"
+    lattice = piece_lattice.encode_words(spark.createDataFrame([(word,)], "word string"), vocabulary).first()["ids"]
+    assert piece_lattice.LongWords(vocabulary).encode(word).tolist() == lattice
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = text(20, 40)
     edited = item.replace("ka", "kz", 4)

@@ -5,7 +5,8 @@ corpus is encoded once: its substrings up to the longest piece are equi-joined
 to the piece table, the hits are the edges of the word's lattice, and a fold over
 them, ordered by their ends, keeps the best path to each position (Viterbi).
 Documents travel in compressed blocks of word numbers and read the ids from the
-dictionary of their block.
+dictionary of their block. Words too long for a lattice row, as in scripts
+without spaces, are encoded whole where their block is packed, by the same costs.
 
 A piece costs the logarithm of its rank in the vocabulary, as word frequencies
 fall by rank. Characters without a piece are written as bytes, so decoding gives
@@ -35,8 +36,10 @@ SPACE = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
 #: Pieces hold letters or other characters, never both, but for one with a raised two.
 LETTER = r"[^\W\d_²]"
-#: A word of a chunk: letters or other characters, with the space before them. Longer runs are cut.
-WORD = re.compile(rf" {{1,16}}(?= [^ ]|\Z)| ?{LETTER}{{1,48}}| ?(?:(?!{LETTER})[^ ]){{1,48}}| {{1,16}}")
+#: A word of a chunk: letters or other characters, with the space before them.
+WORD = re.compile(rf" {{1,16}}(?= [^ ]|\Z)| ?{LETTER}+| ?(?:(?!{LETTER})[^ ])+| {{1,16}}")
+#: Longer words have no lattice row; positions in one take START_BITS.
+LATTICE_WORD = 49
 #: A byte costs more than any piece. Costs are whole thousandths.
 BYTE_COST = 20_000
 #: An edge or path node is one number: end (edges) or cost so far, cost, start and piece id, from the highest bits down.
@@ -71,10 +74,14 @@ class Vocabulary:
         """What each piece stands for in a text."""
         return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(SPACE, " ").encode() for p in self.pieces]
 
-    def table(self, spark: SparkSession) -> DataFrame:
+    @property
+    def costs(self) -> list[tuple[str, int, int]]:
         """(piece, id, cost) of the pieces that can stand in a text, written with real spaces."""
-        rows = [(p.replace(SPACE, " "), i, round(1000 * math.log(i + 2))) for i, p in enumerate(self.pieces) if p and not re.fullmatch("<0x[0-9A-F]{2}>", p)]
-        return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "cost"]), "piece string, id long, cost long")
+        return [(p.replace(SPACE, " "), i, round(1000 * math.log(i + 2))) for i, p in enumerate(self.pieces) if p and not re.fullmatch("<0x[0-9A-F]{2}>", p)]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``costs`` as a table."""
+        return spark.createDataFrame(pd.DataFrame(self.costs, columns=["piece", "id", "cost"]), "piece string, id long, cost long")
 
 
 def _edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -135,6 +142,33 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return paths.select("word", _ids(F.col("word"), F.col("best"), vocabulary.byte_ids).alias("ids"))
 
 
+class LongWords:
+    """Encodes single words of any length by the costs and the order of the lattice."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.pieces = {piece: (id_, cost) for piece, id_, cost in vocabulary.costs}
+        self.longest = max(map(len, self.pieces))
+        self.byte_ids = vocabulary.byte_ids
+
+    def encode(self, word: str) -> np.ndarray:
+        best = [(0, 0, 0)]  # cost so far, start and id of the last piece
+        for end in range(1, len(word) + 1):
+            edges = []
+            for start in range(max(0, end - self.longest), end):
+                found = self.pieces.get(word[start:end])
+                if found:
+                    edges.append((best[start][0] + found[1], start, found[0]))
+                elif start == end - 1:
+                    edges.append((best[start][0] + BYTE_COST * len(word[start].encode()), start, AS_BYTES))
+            best.append(min(edges))
+        ids, end = [], len(word)
+        while end:
+            _, start, id_ = best[end]
+            ids += [id_] if id_ != AS_BYTES else [self.byte_ids[b] for b in reversed(word[start].encode())]
+            end = start
+        return np.array(ids[::-1], np.int32)
+
+
 class _Runs:
     """Many short arrays in one; ``take`` joins those of the given numbers."""
 
@@ -169,23 +203,25 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame
 
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block, _, _, words in _blocks(batches):
-        yield pd.DataFrame({"block": block, "number": np.arange(len(words), dtype=np.int32), "word": list(words)})
+        short = [(number, word) for word, number in words.items() if len(word) <= LATTICE_WORD]
+        yield pd.DataFrame({"block": block, "number": np.array([n for n, _ in short], np.int32), "word": [w for _, w in short]})
 
 
-def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _packed_blocks(batches: Iterator[pd.DataFrame], long_words: LongWords) -> Iterator[pd.DataFrame]:
     for block, docs, chunks, words in _blocks(batches):
         parts = {chunk: np.array([words[w] for w in WORD.findall(chunk)], np.int32).tobytes() for chunk in chunks}
         texts = [b"".join(map(parts.__getitem__, CHUNK.findall(text))) for text in docs["text"]]
         # Bytes of equal weight side by side compress best.
         numbers = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, 4).T.tobytes()
-        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((docs["id"].tolist(), [len(t) // 4 for t in texts], numbers)))]})
+        long = {number: long_words.encode(word) for word, number in words.items() if len(word) > LATTICE_WORD}
+        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((docs["id"].tolist(), [len(t) // 4 for t in texts], numbers, long)))]})
 
 
-def _unpacked(packed: bytes) -> Iterator[tuple[str | None, np.ndarray]]:
-    """(id, word numbers) of each document of a packed block."""
-    ids, sizes, numbers = pickle.loads(zstandard.decompress(packed))
+def _unpacked(packed: bytes) -> tuple[Iterator[tuple[str | None, np.ndarray]], dict[int, np.ndarray]]:
+    """(id, word numbers) of each document of a packed block, and the ids of its long words by number."""
+    ids, sizes, numbers, long = pickle.loads(zstandard.decompress(packed))
     numbers = np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-    return zip(ids, np.split(numbers, np.cumsum(sizes)[:-1]))
+    return zip(ids, np.split(numbers, np.cumsum(sizes)[:-1])), long
 
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -209,16 +245,21 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     written = _Runs([np.frombuffer(w, np.uint8) for w in vocabulary.written])
 
     def read(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        if packed.empty or words.empty:
+        texts, long = _unpacked(packed["texts"].iloc[0]) if len(packed) else ((), {})
+        if packed.empty or words.empty and not long:
             raise ValueError("the documents came in another order when read again; store them first")
-        pieces = _Runs(words.sort_values("number")["ids"].tolist())
+        found = words.sort_values("number")["ids"].tolist()
+        for number in sorted(long):
+            found.insert(number, long[number])
+        pieces = _Runs(found)
         done = []
-        for name, numbers in _unpacked(packed["texts"].iloc[0]):
+        for name, numbers in texts:
             ids = pieces.take(numbers)
             done.append((name, ids, len(ids), hashlib.sha256(written.take(ids)[1:]).hexdigest()))
         return pd.DataFrame(done, columns=["id", "ids", "n_pieces", "text_sha256"])
 
-    packed = rows.mapInPandas(_packed_blocks, "block long, texts binary")
+    long_words = LongWords(vocabulary)
+    packed = rows.mapInPandas(lambda batches: _packed_blocks(batches, long_words), "block long, texts binary")
     encoded = packed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "id string, ids array<int>, n_pieces int, text_sha256 string")
     return encoded.select(F.col("id").cast("long").alias("doc_id"), "ids", "n_pieces", "text_sha256")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, toxicity, url_rules
+from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, target_sampling, toxicity, url_rules
 from wellspark.sources.tables import read_table
 
 #: The longest rule that fits a page decides.
@@ -54,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of the 32k piece vocabulary."""
     return piece_lattice.encode_corpus(read_table(spark, folder, "documents"), piece_lattice.Vocabulary.load())
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark's texts, and the twentieth drawn by it."""
+    return target_sampling.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

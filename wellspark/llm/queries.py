@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, target_sampling, toxicity, url_rules
+from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, target_sampling, toxicity, url_rules, vector_codes
 from wellspark.sources.tables import read_table
 
 #: The longest rule that fits a page decides.
@@ -59,3 +59,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Likeness of every document to the benchmark's texts, and the twentieth drawn by it."""
     return target_sampling.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as eight codes of sixteen entries, and what that loses."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))

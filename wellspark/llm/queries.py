@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, simhash, target_sampling, toxicity, url_rules, vector_codes
+from wellspark.llm import decontaminate, license_scan, page_text, piece_lattice, repeated_passages, simhash, target_sampling, toxicity, url_rules, vector_codes
 from wellspark.sources.tables import read_table
 
 #: The longest rule that fits a page decides.
@@ -64,3 +64,8 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable embedding as eight codes of sixteen entries, and what that loses."""
     return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes that stand earlier in the corpus."""
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

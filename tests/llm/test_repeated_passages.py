@@ -51,11 +51,11 @@ def test_repeated_and_nameless_rows(spark):
 
 
 def test_blocks_of_long_texts_overlap(monkeypatch):
+    texts = [np.random.default_rng(n).integers(97, 100, 40 * n, dtype=np.uint8).tobytes() for n in range(20)]
+    whole = next(repeated_passages.Texts(texts, SPAN).blocks())[2]
     monkeypatch.setattr(repeated_passages, "BLOCK", 100)
-    text = np.random.default_rng(1).integers(97, 100, 1000, dtype=np.uint8).tobytes()
-    joined = np.concatenate([smallest for _, _, smallest in repeated_passages.hashed_blocks(text, SPAN)])
-    monkeypatch.undo()
-    assert (joined == next(repeated_passages.hashed_blocks(text, SPAN))[2]).all() and len(joined) == 1000 - SPAN + 1
+    assert (np.concatenate([b[2] for b in repeated_passages.Texts(texts, SPAN).blocks()]) == whole).all()
+    assert np.count_nonzero(whole) == sum(max(0, len(t) - SPAN + 1) for t in texts)
 
 
 def test_merged_transforms_find_equal_starts():

@@ -16,6 +16,7 @@ repeated passages. The first of each interval stays, all others are removed.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from wellspark.session import cut_lineage
 
 #: Bytes of the short strings whose smallest hash stands for a passage.
 GRAM = 24
-#: Passages hashed at once, and the most that one segment holds.
-BLOCK, LONGEST = 1 << 18, 4096
+#: Passages hashed at once, and so the most that one segment holds.
+BLOCK = 1 << 15
 #: Segments dealt into one bucket on average, and shards of a bucket.
 BUCKET_SEGMENTS, SHARDS = 10_000, 4
 #: With more distinct segments than this, a hash's passages are compared one by one.
@@ -59,37 +60,62 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def hashed_blocks(text: bytes, span: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first passage, hashes of short strings, smallest hash of each passage) per block of a text."""
-    data = np.frombuffer(text, np.uint8)
-    with np.errstate(over="ignore"):
-        for at in range(0, len(data) - span + 1, BLOCK):
-            grams = gram_hashes(data[at : at + BLOCK + span - 1])
-            yield at, grams, sliding(np.minimum, grams, span - GRAM + 1)
-
-
-def anchors(text: bytes, span: int) -> np.ndarray:
-    """The smallest hashes of a text's passages; twice where one stands at several places."""
-    found = []
-    for _, grams, smallest in hashed_blocks(text, span):
-        reach = sliding(np.maximum, np.pad(smallest, span - GRAM), span - GRAM + 1)
-        found.append(grams[grams == reach])
-    if not found:
-        return np.empty(0, np.int64)
-    values, counts = np.unique(np.concatenate(found), return_counts=True)
-    return np.repeat(values, np.minimum(counts, 2)).view(np.int64)
-
-
-def segments(text: bytes, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of passages with the same smallest hash out of ``wanted``: (first passage, passages, hash)."""
-    parts = []
-    for at, _, smallest in hashed_blocks(text, span):
-        edge = np.union1d(np.flatnonzero(np.diff(smallest)) + 1, np.arange(0, len(smallest), LONGEST))
-        hashes = smallest[edge].view(np.int64)
+class Texts:
+    """Several texts read as one, with the hashes of the passages that lie within a text."""
+
+    def __init__(self, texts: list[bytes], span: int):
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.ends = np.cumsum([len(t) for t in texts])
+        self.starts = self.ends - [len(t) for t in texts]
+        self.span = span
+
+    def owner(self, places: np.ndarray) -> np.ndarray:
+        """The text that each place lies in."""
+        return np.searchsorted(self.ends, places, side="right")
+
+    def blocks(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(first place, hashes of short strings, smallest hash of each passage), block by block.
+
+        Passages that would cross the end of a text have the hash 0.
+        """
+        with np.errstate(over="ignore"):
+            for at in range(0, len(self.data) - self.span + 1, BLOCK):
+                grams = gram_hashes(self.data[at : at + BLOCK + self.span - 1])
+                smallest = sliding(np.minimum, grams, self.span - GRAM + 1)
+                for end in self.ends[np.searchsorted(self.ends, at, side="right") : np.searchsorted(self.ends, at + len(smallest) + self.span)]:
+                    smallest[max(0, end - self.span + 1 - at) : max(0, end - at)] = 0
+                yield at, grams, smallest
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """(text, hash) for each place where a passage's smallest hash stands; of a longer series only the first two."""
+        places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for at, grams, smallest in self.blocks():
+            reach = sliding(np.maximum, np.pad(smallest, self.span - GRAM), self.span - GRAM + 1)
+            found = np.flatnonzero(grams == reach)
+            places.append(found + at)
+            hashes.append(grams[found])
+        places, first = np.unique(np.concatenate(places), return_index=True)  # neighbouring blocks share places
+        hashes, owner = np.concatenate(hashes)[first].view(np.int64), self.owner(places)
+        again = (np.diff(hashes) == 0) & (np.diff(owner) == 0)
+        keep = ~np.concatenate([[False] * min(2, len(hashes)), again[1:] & again[:-1]])
+        return owner[keep], hashes[keep]
+
+    def segments(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of passages with the same smallest hash out of ``wanted``: (text, first passage in it, passages, hash)."""
+        parts = [(np.empty(0, np.int64),) * 3]
+        for at, _, smallest in self.blocks():
+            edge = np.concatenate([[0], np.flatnonzero(np.diff(smallest)) + 1])
+            parts.append((edge + at, np.diff(edge, append=len(smallest)), smallest[edge].view(np.int64)))
+        start, count, hashes = map(np.concatenate, zip(*parts))
         keep = np.isin(hashes, wanted)
-        parts.append((edge[keep] + at, np.diff(edge, append=len(smallest))[keep], hashes[keep]))
-    empty = np.empty(0, np.int64)
-    return tuple(map(np.concatenate, zip(*parts))) if parts else (empty, empty, empty)
+        start, count, hashes = start[keep], count[keep], hashes[keep]
+        owner = self.owner(start)
+        return owner, start - self.starts[owner], count, hashes
+
+
+def wanted_hashes(lists: pd.Series) -> np.ndarray:
+    """All hashes of the lists; null lists have none."""
+    return np.unique(np.concatenate([np.empty(0, np.int64), *lists.dropna()]))
 
 
 def rotation_order(data: np.ndarray) -> np.ndarray:
@@ -179,21 +205,30 @@ def ranges(starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([[0], cut + 1]), np.concatenate([cut, [len(starts) - 1]])
 
 
-def removed_bytes(text: bytes, span: int, wanted: np.ndarray, fresh: list) -> np.ndarray:
-    """Which bytes of a text lie in repeats: in passages under ``wanted`` hashes that are not ``fresh``."""
-    late = np.zeros(max(0, len(text) - span + 1), bool)
-    for start, count, _ in zip(*segments(text, span, wanted)):
+def repeats_itself(piece: bytes, count: int, span: int) -> bool:
+    """Whether a segment of ``count`` passages may hold one of them twice.
+
+    If it does, the bytes that all its passages share stand again behind.
+    """
+    shared = span - GRAM
+    return count > shared + 1 or piece.find(piece[shared:span], shared + 1) >= 0
+
+
+def removed_bytes(length: int, span: int, repeats: Iterator[tuple[int, int]], fresh: list) -> np.ndarray:
+    """Which bytes of a text lie in passages of the runs ``repeats`` (first, number) that aren't ``fresh`` (first, end)."""
+    late = np.zeros(max(0, length - span + 1), bool)
+    for start, count in repeats:
         late[start : start + count] = True
     for start, stop in fresh:
         late[start:stop] = False
-    edges = np.zeros(len(text) + 1, np.int64)
+    edges = np.zeros(length + 1, np.int32)
     starts = np.flatnonzero(late)
     edges[starts] += 1
     edges[starts + span] -= 1
     return np.cumsum(edges[:-1]) > 0
 
 
-def rows_of(*names: str) -> Column:
+def rows_of(*names: str | Column) -> Column:
     return F.collect_list(F.struct(*names))
 
 
@@ -202,29 +237,34 @@ def suspicious_hashes(texts: DataFrame, span: int) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchors(text, span) for text in batch["text"]]
-            if found:
-                yield pd.DataFrame({"hash": np.concatenate(found), "key": np.repeat(batch["key"].to_numpy(), list(map(len, found)))})
+            owner, hashes = Texts(batch["text"].tolist(), span).anchors()
+            yield pd.DataFrame({"hash": hashes, "key": batch["key"].to_numpy()[owner]})
 
     found = texts.select("key", "text").mapInPandas(read, "hash long, key long")
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     return found.join(repeated, "hash").groupBy("key").agg(F.collect_set("hash").alias("hashes"))
 
 
-def distinct_segments(texts: DataFrame, span: int, crowd: int) -> DataFrame:
-    """(key, pieces): the first occurrence of every distinct segment, under its text."""
+def distinct_segments(texts: DataFrame, span: int) -> DataFrame:
+    """(hash, key, tag, start, count, inner, kinds): the first occurrence of each distinct segment.
+
+    ``kinds`` is the number of distinct segments with its hash, and ``inner``
+    tells whether the segment may repeat a passage of its own.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, tag, text, hashes in batch[batch["hashes"].notna()].itertuples(index=False):
-                start, count, value = segments(text, span, hashes)
-                digests = [hashlib.blake2b(text[s : s + c + span - 1], digest_size=16).digest() for s, c in zip(start.tolist(), count.tolist())]
-                yield pd.DataFrame({"digest": digests, "key": key, "tag": tag, "start": start, "count": count, "hash": value})
+            batch = batch[batch["hashes"].notna()]
+            texts = batch["text"].tolist()
+            owner, start, count, hashes = Texts(texts, span).segments(wanted_hashes(batch["hashes"]))
+            pieces = [texts[o][s:e] for o, s, e in zip(owner.tolist(), start.tolist(), (start + count + span - 1).tolist())]
+            digests = [hashlib.blake2b(piece, digest_size=16).digest() for piece in pieces]
+            inner = [repeats_itself(piece, n, span) for piece, n in zip(pieces, count.tolist())]
+            yield pd.DataFrame({"digest": digests, "key": batch["key"].to_numpy()[owner], "tag": batch["tag"].to_numpy()[owner], "start": start, "count": count, "hash": hashes, "inner": inner})
 
-    found = texts.mapInPandas(read, "digest binary, key long, tag long, start long, count long, hash long")
-    first = found.groupBy("digest").agg(F.min(F.struct("key", "tag", "start", "count", "hash")).alias("at")).select("at.*")
-    crowded = first.groupBy("hash").agg((F.count("*") > crowd).alias("crowded")).filter("crowded")
-    return first.join(crowded, "hash", "left").groupBy("key").agg(rows_of("tag", "start", "count", "hash", "crowded").alias("pieces"))
+    found = texts.mapInPandas(read, "digest binary, key long, tag long, start int, count int, hash long, inner boolean")
+    first = found.groupBy("digest").agg(F.min(F.struct("key", "tag", "start", "count", "hash", "inner")).alias("at")).select("at.*")
+    return first.join(first.groupBy("hash").agg(F.count("*").alias("kinds")), "hash")
 
 
 def fresh_in_buckets(pieces: DataFrame, span: int, buckets: int) -> DataFrame:
@@ -234,7 +274,7 @@ def fresh_in_buckets(pieces: DataFrame, span: int, buckets: int) -> DataFrame:
         for batch in batches:
             rows = [
                 (p["hash"] % buckets, tag % SHARDS, key, tag, p["start"], p["count"], text[p["start"] : p["start"] + p["count"] + span - 1])
-                for key, tag, text, found in batch.itertuples(index=False)
+                for _, key, tag, text, found in batch.dropna(subset="pieces").itertuples(index=False)
                 for p in found
                 if p["tag"] == tag and not p["crowded"]
             ]
@@ -243,10 +283,10 @@ def fresh_in_buckets(pieces: DataFrame, span: int, buckets: int) -> DataFrame:
     def sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
         bwt, ends = transform(shard["piece"].tolist())
         places = {name: [shard[name].to_numpy(np.int64).tobytes()] for name in ("key", "tag", "start", "count")}
-        return pd.DataFrame({"bucket": shard["bucket"].iloc[:1].to_numpy(), "bwt": [bwt.tobytes()], "ends": [ends.tobytes()], **places})
+        return pd.DataFrame({"bucket": shard["bucket"].iloc[:1].to_numpy(), "bwt": [zlib.compress(bwt.tobytes(), 1)], "ends": [ends.tobytes()], **places})
 
     def merge(shards: pd.DataFrame) -> pd.DataFrame:
-        transforms = [np.frombuffer(b, np.uint8) for b in shards["bwt"]]
+        transforms = [np.frombuffer(zlib.decompress(b), np.uint8) for b in shards["bwt"]]
         at = np.cumsum([0] + [len(b) for b in transforms])
         ends = np.concatenate([np.frombuffer(e, np.int32) + a for e, a in zip(shards["ends"], at)])
         key, tag, start, count = (np.frombuffer(b"".join(shards[name]), np.int64) for name in ("key", "tag", "start", "count"))
@@ -265,6 +305,7 @@ def fresh_in_buckets(pieces: DataFrame, span: int, buckets: int) -> DataFrame:
         a, b = ranges(passage, piece)
         return pd.DataFrame({"key": key[piece[a]], "tag": tag[piece[a]], "start": passage[a], "stop": passage[b] + 1})
 
+    # zipped, as transforms of texts shrink well
     dealt = pieces.mapInPandas(cut, "bucket long, shard long, key long, tag long, start long, count long, piece binary")
     shards = dealt.groupBy("bucket", "shard").applyInPandas(sort_shard, "bucket long, bwt binary, ends binary, key binary, tag binary, start binary, count binary")
     return shards.groupBy("bucket").applyInPandas(merge, "key long, tag long, start long, stop long")
@@ -277,7 +318,7 @@ def fresh_in_crowds(pieces: DataFrame, span: int) -> DataFrame:
         for batch in batches:
             rows = [
                 (hashlib.blake2b(text[s : s + span], digest_size=16).digest(), key, tag, s)
-                for key, tag, text, found in batch.itertuples(index=False)
+                for _, key, tag, text, found in batch.dropna(subset="pieces").itertuples(index=False)
                 for p in found
                 if p["tag"] == tag and p["crowded"]
                 for s in range(p["start"], p["start"] + p["count"])
@@ -309,18 +350,27 @@ def remove_repeats(docs: DataFrame, span: int = 100, crowd: int = CROWD) -> Data
     texts = docs.select("doc_id", F.coalesce("doc_id", nameless).alias("key"), F.xxhash64(text, F.lit(1)).alias("tag"), text.cast("binary").alias("text"))
     hashes = cut_lineage(suspicious_hashes(texts, span), "repeated-hashes")
     buckets = 1 + (hashes.agg(F.sum(F.size("hashes"))).first()[0] or 0) // BUCKET_SEGMENTS
-    texts = texts.join(hashes, "key", "left")
-    pieces = texts.join(distinct_segments(texts.select("key", "tag", "text", "hashes"), span, crowd), "key").select("key", "tag", "text", "pieces")
-    fresh = fresh_in_buckets(pieces, span, buckets).union(fresh_in_crowds(pieces, span))
+    # every use joins in the same way and takes all columns, so that one shuffle of the texts serves them all
+    whole, texts = texts, texts.join(hashes.hint("merge"), "key", "left").select("doc_id", "key", "tag", "text", "hashes")
+    found = distinct_segments(texts, span)
+    alone = (F.col("kinds") == 1) & ~F.col("inner")  # nothing to compare with: all its copies are folded
+    open_ones = found.filter(~alone).groupBy("key").agg(rows_of("tag", "start", "count", "hash", (F.col("kinds") > crowd).alias("crowded")).alias("pieces"))
+    pieces = whole.join(open_ones.hint("merge"), "key", "left").select("doc_id", "key", "tag", "text", "pieces")
+    fresh = found.filter(alone).select("key", "tag", "start", (F.col("start") + F.col("count")).alias("stop"))
+    fresh = fresh.union(fresh_in_buckets(pieces, span, buckets)).union(fresh_in_crowds(pieces, span))
     fresh = fresh.groupBy("key").agg(rows_of("tag", "start", "stop").alias("fresh"))
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, tag, text, hashes, fresh in batch.itertuples(index=False):
-                gone = removed_bytes(text, span, hashes, [(f["start"], f["stop"]) for f in (() if fresh is None else fresh) if f["tag"] == tag]) if hashes is not None else np.zeros(len(text), bool)
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            rows, texts = [], batch["text"].tolist()
+            owner, start, count, _ = Texts(texts, span).segments(wanted_hashes(batch["hashes"]))
+            runs = list(zip(start.tolist(), count.tolist()))
+            edge = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+            for n, (text, tag, fresh) in enumerate(zip(texts, batch["tag"], batch["fresh"])):
+                known = [(f["start"], f["stop"]) for f in (() if fresh is None else fresh) if f["tag"] == tag]
+                gone = removed_bytes(len(text), span, runs[edge[n] : edge[n + 1]], known)
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text
                 rows.append((len(text), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).assign(doc_id=batch["doc_id"].array)
 
-    return texts.join(fresh, "key", "left").select("doc_id", "tag", "text", "hashes", "fresh").mapInPandas(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return texts.join(fresh, "key", "left").mapInPandas(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

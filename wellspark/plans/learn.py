@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.names import DEFAULT_LEARNING_FEATURES, numeric_feature_columns
-from wellspark.operators import graph, learn, ward
+from wellspark.operators import graph, layout, learn, ward
 from wellspark.operators.aggregate import well_means
 from wellspark.operators.filters import drop_background, drop_missing
 from wellspark.plans.explore import cells as merged_cells
@@ -78,6 +78,32 @@ def pca_components(spark: SparkSession, folder: str) -> DataFrame:
     return learn.pca_components_table(spark, s.features, n, vals, axes)
 
 
+def _start(s: LearningSet) -> DataFrame:
+    """First two principal components as (row_id, x, y), where the layouts begin."""
+    _, mean, _, axes = _pca(s)
+    return learn.pca_project(s.rows, s.features, mean, axes, keep=["row_id"]).toDF("row_id", "x", "y")
+
+
+def _tsne(s: LearningSet) -> DataFrame:
+    return layout.affinity_layout(_start(s), _affinities(s), s.n).toDF("row_id", "tsne_1", "tsne_2")
+
+
+def _umap(s: LearningSet) -> DataFrame:
+    return layout.membership_layout(_start(s), _fuzzy_graph(s), s.n).toDF("row_id", "umap_1", "umap_2")
+
+
+def tsne_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """t-SNE layout of the learning rows, begun at their principal components."""
+    s = learning_set(spark, folder)
+    return s.rows.join(_tsne(s), "row_id").select(*KEYS, "tsne_1", "tsne_2")
+
+
+def umap_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """UMAP layout of the learning rows with minimum distance 0.1."""
+    s = learning_set(spark, folder)
+    return s.rows.join(_umap(s), "row_id").select(*KEYS, "umap_1", "umap_2")
+
+
 def _kmeans(rows: DataFrame, feats: list[str]):
     model, _ = learn.kmeans_fit(rows, feats, K_CLUSTERS, learn.DEFAULT_SEED)
     import numpy as np
@@ -124,17 +150,55 @@ def leiden_communities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tsne_affinities(spark: SparkSession, folder: str) -> DataFrame:
-    s = learning_set(spark, folder)
+def _affinities(s: LearningSet) -> DataFrame:
     p = perplexity(s.n)
     k = min(s.n - 1, int(math.floor(3 * p + 1)))
     return graph.tsne_affinities(graph.tsne_conditional(s.rows, s.features, p, k), s.n)
 
 
+def tsne_affinities(spark: SparkSession, folder: str) -> DataFrame:
+    return _affinities(learning_set(spark, folder))
+
+
+def _fuzzy_graph(s: LearningSet) -> DataFrame:
+    return graph.umap_fuzzy_graph(graph.umap_memberships(s.rows, s.features, neighbours(s.n, UMAP_NEIGHBOURS)))
+
+
 def umap_fuzzy_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return _fuzzy_graph(learning_set(spark, folder))
+
+
+EMBEDDING_SCHEMA = (
+    "donor_id bigint, well_id string, condition string, pca_1 double, pca_2 double, tsne_1 double, tsne_2 double, "
+    "umap_1 double, umap_2 double, cluster_kmeans string, cluster_hierarchical string, cluster_leiden string"
+)
+#: Fewest learning rows with which layouts and clusters mean anything.
+FEWEST_ROWS = 5
+
+
+def embedding_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The learning job's result: one row per learning row with three layouts and three cluster labels.
+
+    With fewer than ``FEWEST_ROWS`` learning rows it is empty but keeps its columns.
+    All parts start from one stored learning set and meet by row id.
+    """
     s = learning_set(spark, folder)
-    k = neighbours(s.n, UMAP_NEIGHBOURS)
-    return graph.umap_fuzzy_graph(graph.umap_memberships(s.rows, s.features, k))
+    if s.n < FEWEST_ROWS:
+        return spark.createDataFrame([], EMBEDDING_SCHEMA)
+    label = lambda prefix, name, as_name: F.concat(F.lit(prefix), F.col(name).cast("string")).alias(as_name)
+    _, clustered = _kmeans(s.rows, s.features)
+    parts = [
+        _start(s).toDF("row_id", "pca_1", "pca_2"),
+        _tsne(s),
+        _umap(s),
+        clustered.select("row_id", label("KM_", "cluster", "cluster_kmeans")),
+        ward.ward_exact(s.rows, s.features, K_CLUSTERS).select("row_id", label("HC_", "cluster", "cluster_hierarchical")),
+        _leiden(s).select(F.col("node").alias("row_id"), label("LD_", "community", "cluster_leiden")),
+    ]
+    out = s.rows.select("row_id", *KEYS)
+    for part in parts:
+        out = out.join(part, "row_id")
+    return out.drop("row_id")
 
 
 def run_note(spark: SparkSession, folder: str) -> DataFrame:

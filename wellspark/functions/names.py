@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -73,5 +72,4 @@ EXCLUDED_KEYWORDS = ("bbox", "convex", "filled", "equivalent")
 
 def select_by_words(names: Iterable[str], wanted: Sequence[str], unwanted: Sequence[str] = ()) -> list[str]:
     """The names that hold a wanted word and none of the unwanted ones, in their order."""
-    holds = lambda name, words: re.search("|".join(map(re.escape, words)) or r"(?!)", name) is not None
-    return [name for name in names if holds(name, wanted) and not holds(name, unwanted)]
+    return [name for name in names if any(word in name for word in wanted) and not any(word in name for word in unwanted)]

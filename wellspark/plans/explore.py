@@ -126,6 +126,16 @@ def feature_catalogue_select(spark: SparkSession, folder: str) -> DataFrame:
     return groups.join(F.broadcast(present), "feature_name", "left_semi").select("group_name", "feature_name", "position")
 
 
+def plot_feature_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The features a user can choose to plot: all catalogue names that are columns, in code-point order.
+
+    Where the catalogue names no column, all columns but the well and the condition are offered.
+    """
+    named = sorted({r["feature_name"] for r in feature_catalogue_select(spark, folder).select("feature_name").distinct().collect()})
+    options = named or [c for c in cells(spark, folder).columns if c not in ("well_id", "condition")]
+    return spark.createDataFrame([(n, i + 1) for i, n in enumerate(options)], "feature_name string, position int")
+
+
 def condition_order_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return order_ops.condition_order_by_group(background_filtered(spark, folder))
 

@@ -39,14 +39,13 @@ class ExpansionRates:
 
 
 def escape(text: Column) -> Column:
-    """``text`` with no control string left in it; null becomes the empty text."""
-    doubled = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    """``text`` without any ``<``, so that no texts can join to a control string; null becomes the empty text."""
+    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\b")), F.lit("<"), F.lit("\\l"))
 
 
 def unescape(text: Column) -> Column:
     """The exact text that ``escape`` was given."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.replace(F.replace(text, F.lit("\\l"), F.lit("<")), F.lit("\\b"), F.lit("\\"))
 
 
 def text_part(text: Column) -> Column:

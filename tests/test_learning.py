@@ -127,6 +127,28 @@ def test_communities_are_connected_local_optima(spark):
     assert comm[6] == 6
 
 
+def test_communities_move_as_a_whole(spark):
+    # On a long ring of small cliques pairs of cliques are best, which no single node's move can reach.
+    cliques, size = 24, 4
+    pairs = [(c * size + a, c * size + b) for c in range(cliques) for a in range(size) for b in range(a)]
+    pairs += [(c * size, (c + 1) % cliques * size + 1) for c in range(cliques)]
+    found = graph.modularity_communities(spark.range(cliques * size).toDF("row_id"), spark.createDataFrame(pairs, "src long, dst long"))
+    community = {r.node: r.community for r in found.collect()}
+
+    def modularity(of):
+        degrees = {}
+        for node in (n for pair in pairs for n in pair):
+            degrees[of[node]] = degrees.get(of[node], 0) + 1
+        return sum(of[a] == of[b] for a, b in pairs) / len(pairs) - sum((d / 2 / len(pairs)) ** 2 for d in degrees.values())
+
+    assert modularity(community) > modularity({n: n // size for n in community}) + 1e-3
+    for name in set(community.values()):
+        reached, members = {name}, {n for n, c in community.items() if c == name}
+        for _ in members:
+            reached |= {n for pair in pairs if reached & set(pair) for n in pair if n in members}
+        assert reached == members
+
+
 def test_exact_sample_is_stable_and_sized(spark):
     df = spark.range(5000).select((F.col("id") % 700).alias("v"), F.lit("x").alias("s"))
     a = sorted(tuple(r) for r in sample.exact_sample(df, 1234, 42).collect())

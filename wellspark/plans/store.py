@@ -9,10 +9,15 @@ as not stored and replaces. An append puts an ``_appending-`` marker beside the
 rows it adds to and takes it away when all of them have landed; one that is left
 tells the next run to write that experiment anew. Names starting with ``_`` are
 ignored by readers.
+
+Experiments may be stained differently and so hold different columns. Each
+partition therefore keeps a record of its columns and types, and
+:func:`read_experiments` compares these records before any row is read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -25,6 +30,11 @@ from wellspark.functions.names import q
 PARTITION_COLUMN = "experiment_id"
 COMMIT_MARKER = "_committed"
 APPEND_MARKER = "_appending-"
+SCHEMA_RECORD = "_schema"
+
+
+class SchemaMismatch(ValueError):
+    """Stored experiments don't hold the columns that are asked for."""
 
 
 def _jvm(spark: SparkSession):
@@ -78,6 +88,69 @@ def mark_committed(spark: SparkSession, store: str, experiment_ids: Iterable[str
             fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), True).close()
 
 
+def record_schema(spark: SparkSession, store: str, experiment_ids: Iterable[str], schema: T.StructType) -> None:
+    """Keep the columns and types that the experiments are stored with beside their rows."""
+    content = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN]).json().encode()
+    for e in experiment_ids:
+        fs, p = _fs(spark, partition_path(spark, store, e))
+        if fs.exists(p):
+            record = fs.create(_jvm(spark).org.apache.hadoop.fs.Path(p, SCHEMA_RECORD), True)
+            record.write(bytearray(content))
+            record.close()
+
+
+def stored_schemas(spark: SparkSession, store: str) -> dict[str, T.StructType]:
+    """The recorded columns of every committed experiment; where no record is left, those of its files."""
+    jvm, found = _jvm(spark), {}
+    for e in committed_experiments(spark, store):
+        folder = partition_path(spark, store, e)
+        fs, p = _fs(spark, f"{folder}/{SCHEMA_RECORD}")
+        if fs.exists(p):
+            stream = fs.open(p)
+            found[e] = T.StructType.fromJson(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+            stream.close()
+        else:
+            found[e] = spark.read.parquet(folder).schema
+    return found
+
+
+def merged_schema(schemas: dict[str, T.StructType]) -> T.StructType:
+    """All columns of the experiments, in the order of the one with most columns, others by name behind."""
+    widest = sorted(schemas, key=lambda e: (-len(schemas[e]), e))
+    columns = {f.name: f for f in schemas[widest[0]].fields} if widest else {}
+    others = {f.name: f for e in widest for f in schemas[e].fields if f.name not in columns}
+    return T.StructType([T.StructField(PARTITION_COLUMN, T.StringType()), *columns.values(), *[others[n] for n in sorted(others)]])
+
+
+def missing_columns(spark: SparkSession, schemas: dict[str, T.StructType], wanted: T.StructType) -> DataFrame:
+    """(experiment_id, column_name, wanted_type, stored_type) for each column that an experiment lacks or holds with another type."""
+    rows = []
+    for e, schema in schemas.items():
+        held = {f.name: f.dataType.simpleString() for f in schema.fields}
+        for f in wanted.fields:
+            if f.name != PARTITION_COLUMN and held.get(f.name) != f.dataType.simpleString():
+                rows.append((e, f.name, f.dataType.simpleString(), held.get(f.name)))
+    return spark.createDataFrame(rows, "experiment_id string, column_name string, wanted_type string, stored_type string")
+
+
+def read_experiments(spark: SparkSession, store: str, wanted: T.StructType | None = None, strict: bool = False) -> DataFrame:
+    """All committed experiments as one table with the columns of ``wanted``, or of all experiments together.
+
+    Columns are matched by name; one that an experiment doesn't hold is null there.
+    With ``strict`` such a column is an error, and so is a column stored with
+    another type in any case. Both are raised before any row is read.
+    """
+    schemas = stored_schemas(spark, store)
+    wanted = wanted or merged_schema(schemas)
+    faults = [r for r in missing_columns(spark, schemas, wanted).collect() if strict or r["stored_type"] is not None]
+    if faults:
+        by_experiment: dict[str, list[str]] = {}
+        for r in faults:
+            by_experiment.setdefault(r["experiment_id"], []).append(r["column_name"] + (f" ({r['stored_type']})" if r["stored_type"] else ""))
+        raise SchemaMismatch("stored columns differ: " + "; ".join(f"{e}: {', '.join(c)}" for e, c in sorted(by_experiment.items())))
+    return read_store(spark, store, wanted)
+
+
 def write_experiments(cells: DataFrame, store: str, experiment_ids: list[str]) -> None:
     """Write (or replace) the partitions of ``experiment_ids`` and mark them committed.
 
@@ -97,6 +170,7 @@ def write_experiments(cells: DataFrame, store: str, experiment_ids: list[str]) -
         .partitionBy(PARTITION_COLUMN)
         .parquet(store)
     )
+    record_schema(spark, store, experiment_ids, cells.schema)
     mark_committed(spark, store, experiment_ids)
 
 

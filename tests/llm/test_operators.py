@@ -212,6 +212,13 @@ def test_template_of_pages_without_article_element(spark):
     assert got == told | {30: "", 31: "", 32: "alone"}
 
 
+def test_lines_of_articles_stay_however_common(spark):
+    page = lambda i: f"<body><nav>menu</nav><article><header><h1>Cake {i}</h1></header><h2>Ingredients</h2><p>{text(i, 20)}</p></article><footer>imprint</footer>"
+    rows = spark.createDataFrame([(i, f"http://cakes.org/{i}", page(i)) for i in range(10)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(rows).collect()}
+    assert got == {i: f"Cake {i}\n\nIngredients\n\n{text(i, 20)}" for i in range(10)}
+
+
 def test_article_within_wrappers():
     story = "<article><h1>Title</h1><p>The whole story of the day.</p></article>"
     texts = lambda page: [b.text for b in page_text.page_blocks(page)]

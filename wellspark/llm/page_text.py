@@ -149,7 +149,8 @@ def page_blocks(page: str) -> list[Block]:
                 del open_[depth:]
             continue
         _, place, aside, kind = open_[-1] if open_ else ("", "", False, "")
-        own = _set_aside(tag, found["attributes"])
+        # the header of an article holds its title, other headers that of the site
+        own = _set_aside("div" if tag == "header" and kind in ("article", "wrapped") else tag, found["attributes"])
         if tag in ("article", "main") and kind in ("", "main") and not own:
             aside, kind = False, "wrapped" if aside else tag
         open_.append((tag, _place(place, tag, found["attributes"]), aside or own, kind))
@@ -208,12 +209,16 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def article_text(page: str, fixed: set[int], closed: set[int]) -> str:
     """The text in the slots of a page that vary.
 
-    Slots within an article or main element always count. So do all slots of a
-    page that has text in no other, such as a list of links. An article element
-    with mostly fixed lines holds one of many edited copies, and keeps them.
+    Slots within an article or main element always count, and so do the fixed lines
+    between them, such as the headings of recipes; only those before the first and
+    behind the last slot are notices of the site. All slots count on a page that has
+    text in no other, such as a list of links. An article element with mostly fixed
+    lines holds one of many edited copies, and keeps them.
     """
     found = page_blocks(page)
-    blocks = [b for b in found if _key(b.place, b.text) not in fixed] if fixed else found
+    own = [_key(b.place, b.text) not in fixed for b in found] if fixed else [True] * len(found)
+    first, last = (own.index(True), len(own) - own[::-1].index(True)) if any(own) else (0, 0)
+    blocks = [b for n, (b, mine) in enumerate(zip(found, own)) if mine or b.kind and first < n < last]
     if any(b.kind for b in found) and 2 * sum(len(b.text) for b in blocks) < sum(len(b.text) for b in found):
         blocks = found
     varying = [b for b in blocks if b.kind or _key(b.place) not in closed] if closed else blocks

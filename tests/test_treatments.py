@@ -101,6 +101,49 @@ def test_treatment_signatures(both):
     same_rows([tuple(r) for r in got.collect()], frame_rows(expected), got.columns, rel=1e-6, abs_tol=1e-6)
 
 
+def test_donor_similarity(both):
+    _, cells, plain = both
+    features = numeric_feature_columns(cells.schema)
+    inside = plain[plain.organoid.notna() & (plain.organoid != 0) & plain.donor_id.notna()]
+    wells = inside.groupby(["experiment_id", "well_id", "condition", "donor_id"], dropna=False)[features].mean().reset_index()
+    scores = []
+    for _, part in wells.groupby(["experiment_id", "donor_id"]):
+        for f in features:
+            values = part[["donor_id", "condition"]].assign(feature=f, v=part[f].astype(float)).dropna(subset="v")
+            spread = 1.4826 * (values.v - values.v.median()).abs().median()
+            if spread > 1e-9 * abs(values.v.median()):
+                scores.append(values.assign(score=(values.v - values.v.median()) / spread))
+    response = pd.concat(scores).dropna(subset="condition").groupby(["donor_id", "condition", "feature"]).score.median().reset_index()
+    pairs = response.merge(response, on=["condition", "feature"], suffixes=("_a", "_b"))
+    expected = {}
+    for (a, b), shared in pairs[pairs.donor_id_a < pairs.donor_id_b].groupby(["donor_id_a", "donor_id_b"]):
+        varied = min(shared.score_a.std(ddof=0), shared.score_b.std(ddof=0)) > 1e-9
+        expected[a, b] = shared.condition.nunique(), np.corrcoef(shared.score_a, shared.score_b)[0, 1] if varied else None
+    got = {(r["donor_a"], r["donor_b"]): (r["treatments"], r["similarity"]) for r in treatments.donor_similarity(cells, features).collect()}
+    assert got.keys() == expected.keys()
+    for pair, (shared, value) in expected.items():
+        assert got[pair][0] == shared and (got[pair][1] is None if value is None else got[pair][1] == pytest.approx(value, abs=1e-6))
+
+
+def test_variance_sources(both):
+    _, cells, plain = both
+    features = numeric_feature_columns(cells.schema)
+    inside = plain[plain.organoid.notna() & (plain.organoid != 0)]
+    got = {(r["feature"], r["level"]): (r["groups"], r["share"]) for r in treatments.variance_sources(cells, features).collect()}
+    assert len(got) == 6 * len(features)
+    for f in features:
+        rows = inside.assign(v=inside[f].astype(float)).dropna(subset="v")
+        whole, above, keys = ((rows.v - rows.v.mean()) ** 2).sum(), pd.Series(rows.v.mean(), rows.index), []
+        constant = not math.sqrt(whole / max(len(rows), 1)) > 1e-9 * abs(rows.v.mean())
+        for level, own in [*treatments.LEVELS.items(), ("cell", [])]:
+            keys = keys + own
+            means = rows.groupby(keys, dropna=False).v.transform("mean") if own else rows.v
+            groups = rows.groupby(keys, dropna=False).ngroups if own else len(rows)
+            share = None if constant else ((means - above) ** 2).sum() / whole
+            assert got[f, level][0] == groups and (got[f, level][1] is None if constant else got[f, level][1] == pytest.approx(share, abs=1e-6)), (f, level)
+            above = means
+
+
 def test_medians_of_large_and_small_groups(spark):
     rng = np.random.default_rng(5)
     rows = [("hot", float(v)) for v in rng.normal(size=20_001).round(3)] + [("even", float(v)) for v in (4, 1, 3, 2)] + [("one", 7.0)] + [(f"g{n}", float(v)) for n in range(2, 60) for v in rng.normal(size=n)]

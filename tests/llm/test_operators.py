@@ -219,6 +219,43 @@ def test_lines_of_articles_stay_however_common(spark):
     assert got == {i: f"Cake {i}\n\nIngredients\n\n{text(i, 20)}" for i in range(10)}
 
 
+def test_headings_of_a_nested_template_stay_without_article_element(spark):
+    recipe = lambda i: f"<h2>Ingredients</h2><p>{text(i, 9)}</p><h2>Method</h2>" if i % 12 < 7 else ""
+    page = lambda i: f"<body><p>Our kitchen</p><div class='c'><h1>Cake {i}</h1>{recipe(i)}<p>{text(i + 50, 20)}</p></div><p>All rights reserved</p>"
+    rows = spark.createDataFrame([(i, f"http://cakes.org/{i}", page(i)) for i in range(24)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"].split("\n\n") for r in page_text.extract_main_text(rows).collect()}
+    headings = lambda i: ["Ingredients", text(i, 9), "Method"] if i % 12 < 7 else []
+    assert got == {i: [f"Cake {i}", *headings(i), text(i + 50, 20)] for i in range(24)}
+
+
+def test_classes_hold_tokens_of_equal_occurrence_vectors(spark):
+    line = lambda r: "".join(f"<p>{w}</p>" * r.choice((0, 1, 1, 2)) for w in "ab")
+    page = lambda r, i: f"<body><p>top</p>{line(r)}<div class='{r.choice('xy')}'><p>in</p><p>and</p></div><p>{i}</p><p>end</p>"
+    pages = [("h" if i % 3 else None, page(random.Random(i), i)) for i in range(40)]
+    pages += pages[:9]  # exact copies count once
+    tokens = page_text.page_tokens(spark.createDataFrame(pages, "host string, html string"))
+    got = {}
+    for r in page_text.equivalence_classes(page_text.token_counts(tokens)).collect():
+        got.setdefault((r["host"], r["class"]), set()).add(r["token"])
+    vectors = {}
+    for n, (host, html) in enumerate(dict.fromkeys(pages)):
+        for t in page_text._tokens(html):
+            vectors.setdefault((host, t.token), []).append((n, t.times))
+    plain = {}
+    for (host, token), vector in vectors.items():
+        if len(vector) >= page_text.LEAST_PAGES:
+            plain.setdefault((host, tuple(vector)), set()).add(token)
+    by_host = lambda classes: sorted((str(host), sorted(c)) for (host, _), c in classes.items() if len(c) >= page_text.LEAST_TOKENS)
+    assert by_host(got) == by_host(plain) and len(got) >= 4
+
+
+def test_pages_of_an_empty_table_or_with_repeated_rows(spark):
+    schema = "page_id long, url string, html string, host string, fixed int"
+    assert page_text.extract_main_text(spark.createDataFrame([], schema)).collect() == []
+    rows = [(1, "http://a.org/", "<p>one</p>", "clash", 1)] * 7 + [(None, None, None, None, None)]
+    assert sorted(r["text"] for r in page_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()) == [""] + ["one"] * 7
+
+
 def test_article_within_wrappers():
     story = "<article><h1>Title</h1><p>The whole story of the day.</p></article>"
     texts = lambda page: [b.text for b in page_text.page_blocks(page)]

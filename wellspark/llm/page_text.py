@@ -1,15 +1,17 @@
 """Main text of web pages by template deduction over the pages of each host.
 
-Pages of one host come from a few templates. The tags of a template, nested by
-their places, stand on all pages of a layout, and so do its fixed lines of text.
-A line is part of the template if it is on a large share of the pages that have
-its place, so other layouts, blank pages and a page without the line don't
-matter. What the template leaves open are slots. A slot that varies holds text of
-the page; one that is filled from a small stock of lines, or with links, is a
-menu or an advert.
-
-Lines are counted by host and hash and combined before the shuffle, so a host
-with a third of all pages costs one row per token and task.
+The tokens of a page are its elements, each named by its place, and its lines of
+text. Tokens that occur equally often on every page of a host share an occurrence
+vector and form an equivalence class: what one template writes on each of its
+pages. Vectors are compared by a 128-bit fingerprint that folds together page by
+page, so a host with a third of all pages needs no task of its own.
+
+A class is valid if its tokens keep their order on all pages and it doesn't
+interleave with a class on more pages. Valid classes nest: the outermost ones are
+the frame of the site, and what stands between their tokens are its slots. A class
+inside a slot, such as the headings of all recipes, belongs to the slot's text. A
+slot that varies holds text of the page; one that is filled from a small stock of
+lines, or with links, is a menu or an advert.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
+from wellspark.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast, estimated_bytes
 from wellspark.session import cut_lineage
 
 MARKUP = re.compile(
@@ -52,9 +54,9 @@ ASIDE_NAMES = set(
     "share-buttons social-links social-share related-posts related-articles newsletter-signup search-form left-sidebar right-sidebar sidebar-left sidebar-right "
     "disqus_thread contentinfo complementary".split()
 )
-#: A text line counts as template only if this many pages of its host have it, and this share of those with its place.
+#: An equivalence class is a template only if this many pages of its host have it and it has this many tokens.
 LEAST_PAGES = 5
-FIXED_SHARE = 0.5
+LEAST_TOKENS = 2
 #: A slot varies if its lines are on fewer pages each, on average.
 STOCK_PAGES = 4
 #: Where templates are too large to go to every task, the pages of a host are dealt to so many groups.
@@ -71,12 +73,13 @@ def _set_aside(tag: str, attributes: str) -> bool:
 
 
 class Block(NamedTuple):
-    """A block of text: its place, whether most of it is links, and the kind of article around it, if any."""
+    """A block of text: its place, whether most of it is links, the kind of article around it, if any, and where its element starts."""
 
     place: str
     text: str
     linked: bool
     kind: str
+    element: int
 
 
 def _article_blocks(blocks: list[Block]) -> list[Block]:
@@ -108,7 +111,7 @@ def page_blocks(page: str) -> list[Block]:
     the like count. Unclosed elements end with the element around them.
     """
     blocks: list[Block] = []
-    open_: list[tuple[str, str, bool, str]] = []  # tag, place, set aside, kind of article
+    open_: list[tuple[str, str, bool, str, int]] = []  # tag, place, set aside, kind of article, start
     line: list[str] = []
     links: list[str] = []
     in_link = False
@@ -123,9 +126,9 @@ def page_blocks(page: str) -> list[Block]:
         linked = 2 * len("".join(links).strip()) > len(text)
         line.clear()
         links.clear()
-        place, aside, kind = open_[-1][1:] if open_ else ("", False, "")
+        place, aside, kind, start = open_[-1][1:] if open_ else ("", False, "", -1)
         if text and not aside:
-            blocks.append(Block(place, text, linked, kind))
+            blocks.append(Block(place, text, linked, kind, start))
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -148,12 +151,12 @@ def page_blocks(page: str) -> list[Block]:
             if depth is not None:
                 del open_[depth:]
             continue
-        _, place, aside, kind = open_[-1] if open_ else ("", "", False, "")
+        place, aside, kind = open_[-1][1:4] if open_ else ("", False, "")
         # the header of an article holds its title, other headers that of the site
         own = _set_aside("div" if tag == "header" and kind in ("article", "wrapped") else tag, found["attributes"])
         if tag in ("article", "main") and kind in ("", "main") and not own:
             aside, kind = False, "wrapped" if aside else tag
-        open_.append((tag, _place(place, tag, found["attributes"]), aside or own, kind))
+        open_.append((tag, _place(place, tag, found["attributes"]), aside or own, kind, found.start()))
     add(entities.unescape(page[at:]))
     end_block()
     return _article_blocks(blocks)
@@ -164,46 +167,98 @@ def _key(place: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def page_lines(pages: DataFrame) -> DataFrame:
-    """(host, page, place, line, linked): the different lines of text of each page, and a null line for each place.
+class Token(NamedTuple):
+    """An element or a line on one page: how often it occurs, and where first and last."""
 
-    ``page`` is a hash of the page's content.
+    token: int
+    place: int
+    is_line: bool
+    linked: bool
+    times: int
+    first: int
+    last: int
+
+
+def _tokens(page: str) -> list[Token]:
+    found: dict[int, Token] = {}
+    elements = set()
+    for n, block in enumerate(page_blocks(page)):
+        place = _key(block.place)
+        new = [Token(_key(block.place, block.text), place, True, block.linked, 1, 2 * n + 1, 2 * n + 1)]
+        if block.element not in elements:
+            elements.add(block.element)
+            new.append(Token(place, place, False, False, 1, 2 * n, 2 * n))
+        for t in new:
+            before = found.get(t.token, t._replace(times=0))
+            found[t.token] = before._replace(times=before.times + 1, last=t.last)
+    return list(found.values())
+
+
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """One row per host, page and different token of ``pages`` (host, html), with the fields of ``Token``.
+
+    ``page`` is a hash of the page's content. Exact copies of a page count once, so
+    a copied article is no template.
     """
 
-    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for host, page in zip(batch["host"], batch["html"]):
-                name = _key("page", page)
-                blocks = page_blocks(page)
-                places = {b.place: _key(b.place) for b in blocks}
-                rows += [(host, name, place, None, False) for place in places.values()]
-                rows += [(host, name, places[b.place], line, b.linked) for line, b in {_key(b.place, b.text): b for b in blocks}.items()]
-            frame = pd.DataFrame(rows, columns=["host", "page", "place", "line", "linked"], dtype=object)
-            yield frame.astype({"page": "int64", "place": "int64", "line": "Int64", "linked": bool})
+            rows = [(host, _key("page", page), *t) for host, page in zip(batch["host"], batch["html"]) for t in _tokens(page)]
+            yield pd.DataFrame(rows, columns=["host", "page", *Token._fields])
 
-    return pages.select("host", "html").mapInPandas(lines, "host string, page long, place long, line long, linked boolean")
+    fields = "token long, place long, is_line boolean, linked boolean, times int, first int, last int"
+    return pages.select("host", "html").mapInPandas(tokens, f"host string, page long, {fields}").dropDuplicates(["host", "page", "token"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed, closed): the fixed lines of each host's templates and the places of menus and adverts, for ``pages`` (host, html).
+def token_counts(tokens: DataFrame) -> DataFrame:
+    """Pages, pages as a link, and the fingerprint of the occurrence vector (``vector``, ``vector2``) of each host's tokens."""
+    folded = lambda *seen: F.bit_xor(F.xxhash64(*seen))
+    return tokens.groupBy("host", "place", "token", "is_line").agg(
+        F.count("*").alias("pages"), F.count_if("linked").alias("linked"), folded("page", "times").alias("vector"), folded("times", "page").alias("vector2")
+    )
 
-    Exact copies of a page count once, so a copied article is no template.
-    """
-    seen = page_lines(pages).dropDuplicates(["host", "page", "place", "line"])
-    lines = seen.groupBy("host", "place", "line").agg(F.count("*").alias("pages"), F.count_if("linked").alias("linked"))
-    often = (F.col("pages") >= LEAST_PAGES) & F.col("line").isNotNull()
-    places = lines.groupBy("host", "place").agg(
-        F.max(F.when(F.col("line").isNull(), F.col("pages"))).alias("all_pages"),
-        F.count("line").alias("stock"),
-        F.sum(F.when(F.col("line").isNotNull(), F.col("pages"))).alias("shown"),
-        F.sum("linked").alias("linked"),
-        F.collect_list(F.when(often, F.struct("line", "pages"))).alias("often"),
+
+def equivalence_classes(counts: DataFrame) -> DataFrame:
+    """(host, token, is_line, class, pages) of the tokens that share their occurrence vector with others, from ``counts`` per token."""
+    vector = ["host", "pages", "vector", "vector2"]
+    classes = counts.filter(F.col("pages") >= LEAST_PAGES).groupBy(*vector).agg(F.collect_list(F.struct("token", "is_line")).alias("tokens"))
+    large = classes.filter(F.size("tokens") >= LEAST_TOKENS)
+    return large.select("host", F.col("vector").alias("class"), "pages", F.explode("tokens").alias("t")).select("host", "class", "pages", "t.*")
+
+
+def frame_classes(tokens: DataFrame, classes: DataFrame) -> DataFrame:
+    """(host, class) of the valid classes that lie in no slot of another one on every page."""
+    placed = tokens.select("host", "page", "token", "first", "last").join(bounded_broadcast(classes), ["host", "token"])
+    order = F.xxhash64(F.transform(F.sort_array(F.collect_list(F.struct("first", "token"))), lambda t: t["token"]))
+    spans = placed.groupBy("host", "page", "class", "pages").agg(order.alias("order"), F.min("first").alias("first"), F.max("last").alias("last"))
+    nested = spans.groupBy("host", "page").agg(F.collect_list(F.struct("class", "pages", "order", "first", "last")).alias("all"))
+    one = nested.select("host", "all", F.explode("all").alias("c")).select("host", "all", "c.*")
+    around = lambda o: (o["first"] < F.col("first")) & (o["last"] > F.col("last"))
+    over_start = lambda o: (o["first"] < F.col("first")) & o["last"].between(F.col("first"), F.col("last"))
+    over_end = lambda o: (o["last"] > F.col("last")) & o["first"].between(F.col("first"), F.col("last"))
+    interleaved = F.exists("all", lambda o: (o["pages"] > F.col("pages")) & (over_start(o) | over_end(o)))
+    judged = one.select("host", "class", "order", F.exists("all", around).alias("inside"), interleaved.alias("interleaved"))
+    whole = judged.groupBy("host", "class").agg((F.min("order") == F.max("order")).alias("ordered"), F.bool_or("interleaved").alias("interleaved"), F.bool_and("inside").alias("inside"))
+    return whole.filter("ordered AND NOT interleaved AND NOT inside").select("host", "class")
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, fixed, closed): the lines of each host's frame and the places of menus and adverts, for ``pages`` (host, html)."""
+    tokens = cut_lineage(page_tokens(pages), "tokens")
+    counts = cut_lineage(token_counts(tokens), "counts")
+    classes = cut_lineage(equivalence_classes(counts), "classes")
+    lines = classes.filter("is_line").join(frame_classes(tokens, classes), ["host", "class"], "left_semi")
+    fixed = lines.groupBy("host").agg(F.collect_list("token").alias("fixed"))
+    of_lines = lambda value: F.sum(F.when(F.col("is_line"), value))
+    places = counts.groupBy("host", "place").agg(
+        F.max(F.when(~F.col("is_line"), F.col("pages"))).alias("all_pages"),
+        of_lines(1).alias("stock"),
+        of_lines(F.col("pages")).alias("shown"),
+        of_lines(F.col("linked")).alias("linked"),
     )
-    fixed = F.transform(F.filter("often", lambda t: t["pages"] >= FIXED_SHARE * F.col("all_pages")), lambda t: t["line"])
-    closed = (F.col("all_pages") >= LEAST_PAGES) & ((F.col("shown") >= STOCK_PAGES * F.col("stock")) | (2 * F.col("linked") > F.col("shown")))
-    nested = places.select("host", fixed.alias("fixed"), F.when(closed, F.col("place")).alias("closed")).filter("size(fixed) > 0 or closed is not null")
-    return nested.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"), F.collect_list("closed").alias("closed"))
+    menu = (F.col("shown") >= STOCK_PAGES * F.col("stock")) | (2 * F.col("linked") > F.col("shown"))
+    closed = places.filter((F.col("all_pages") >= LEAST_PAGES) & menu).groupBy("host").agg(F.collect_list("place").alias("closed"))
+    return fixed.join(closed, "host", "full")
 
 
 def article_text(page: str, fixed: set[int], closed: set[int]) -> str:

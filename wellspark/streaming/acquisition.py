@@ -1,101 +1,88 @@
 """Cells imaged per experiment in fixed acquisition windows, streamed by file arrival.
 
-Files are taken in arrival order; files with equal arrival time form one
-group. A group's watermark is the latest acquisition time among all rows of
-earlier groups minus the allowed lateness; its rows acquired before the
-watermark are dropped as late and counted. Kept rows are counted per
-experiment and window [start, start + width).
-
-The state (latest acquisition time per processed arrival group, window counts
-and the late count) is a small versioned table in the checkpoint folder. A
-micro-batch writes version ``batch_id`` and then a commit marker, so a
-replayed batch finds its version and is skipped, and a restart resumes from the
-last committed version.
+Rows acquired before the watermark are late and only counted as such. The
+watermark is the latest acquisition time in all earlier micro-batches minus the
+allowed lateness, so a stream of one arrival time per micro-batch judges each
+file by the files that arrived before it. Spark keeps the watermark in the
+checkpoint, in whole milliseconds.
+
+Each micro-batch appends its own counts under its number. A stopped stream goes on
+from its checkpoint and runs its last batch again, which gives the same counts;
+readers take those of a batch once. Spark's file sink would skip such a batch, and
+the watermark would miss its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wellspark.operators.merge import is_direct_csv
-from wellspark.operators.joins import bounded_broadcast
-
-DONE = "_done"
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
+COUNTS = "experiment_id string, window_start timestamp, window_end timestamp, cells long, late_cells long"
 
-def last_version(spark: SparkSession, state: str) -> int | None:
-    fs, root = _fs(spark, state)
-    if not fs.exists(root):
-        return None
-    best = None
-    for s in fs.listStatus(root):
-        name = s.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), DONE)):
-            v = int(name[2:])
-            best = v if best is None or v > best else best
-    return best
 
-
-def read_state(spark: SparkSession, state: str, part: str) -> DataFrame | None:
-    v = last_version(spark, state)
-    return None if v is None else spark.read.parquet(f"{state}/v={v}/{part}")
+def _count_by_watermark(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Kept and late rows of one experiment and window in this micro-batch; the watermark is all the state it takes."""
+    watermark = 1000 * state.getCurrentWatermarkMs()
+    kept = late = 0
+    for batch in batches:
+        behind = int((batch["acquired_us"] < watermark).sum())
+        late += behind
+        kept += len(batch) - behind
+    experiment, start, end = key
+    yield pd.DataFrame({"experiment_id": [experiment], "window_start": [start], "window_end": [end], "cells": [kept], "late_cells": [late]})
 
 
 def stream_windows(
     arrivals: DataFrame,
     measurements: DataFrame,
-    state: str,
+    result: str,
     checkpoint: str,
     lateness: str = "1 hour",
     width: str = "10 minutes",
 ) -> StreamingQuery:
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = last_version(spark, state)
-        if last is not None and batch_id <= last:
-            return
-        files = batch.filter(is_direct_csv(F.col("file_path"), F.col("experiment_id"))).select("experiment_id", "file_path", "arrived_at")
-        rows = measurements.select("experiment_id", "file_path", "acquired_at").join(bounded_broadcast(files), ["experiment_id", "file_path"])
-        groups = rows.groupBy("arrived_at").agg(F.max("acquired_at").alias("max_acq"))
-        prev_groups = read_state(spark, state, "groups")
-        all_groups = groups if prev_groups is None else prev_groups.unionByName(groups)
-        all_groups = all_groups.groupBy("arrived_at").agg(F.max("max_acq").alias("max_acq"))
-        before = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = all_groups.withColumn("wm", F.max("max_acq").over(before) - F.expr(f"INTERVAL {lateness}"))
-        tagged = rows.join(F.broadcast(marks.select("arrived_at", "wm")), "arrived_at")
-        is_late = F.col("wm").isNotNull() & (F.col("acquired_at") < F.col("wm"))
-        late = tagged.filter(is_late).count()
-        counts = (
-            tagged.filter(~is_late & F.col("acquired_at").isNotNull())
-            .groupBy("experiment_id", F.window("acquired_at", width).alias("w"))
-            .agg(F.count("*").alias("cells"))
-            .select("experiment_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cells")
-        )
-        prev_counts = read_state(spark, state, "counts")
-        if prev_counts is not None:
-            counts = prev_counts.unionByName(counts).groupBy("experiment_id", "window_start", "window_end").agg(F.sum("cells").alias("cells"))
-        prev_late = read_state(spark, state, "late")
-        late_total = late + (prev_late.collect()[0]["late_rows"] if prev_late is not None else 0)
-        out = f"{state}/v={batch_id}"
-        all_groups.write.parquet(f"{out}/groups")
-        counts.write.parquet(f"{out}/counts")
-        spark.createDataFrame([(late_total,)], "late_rows bigint").write.parquet(f"{out}/late")
-        fs, p = _fs(spark, out)
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, DONE), True).close()
-
-    return arrivals.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-def window_counts(spark: SparkSession, state: str) -> DataFrame:
-    counts = read_state(spark, state, "counts")
-    if counts is None:
-        return spark.createDataFrame([], "experiment_id string, window_start timestamp, window_end timestamp, cells bigint")
-    return counts.select("experiment_id", "window_start", "window_end", F.col("cells").cast("bigint"))
+    """Append the counts of newly arrived files to the table ``result``; :func:`window_counts` adds them up.
+
+    ``arrivals`` lists files, as :func:`wellspark.streaming.ingest.file_arrivals` does. A micro-batch's
+    listing is small, so it goes to the measurements. Rows without acquisition time count nowhere.
+    """
+    files = arrivals.filter(is_direct_csv(F.col("file_path"), F.col("experiment_id"))).select("experiment_id", "file_path")
+    rows = measurements.select("experiment_id", "file_path", "acquired_at").filter("acquired_at IS NOT NULL")
+    timed = rows.join(F.broadcast(files), ["experiment_id", "file_path"]).withWatermark("acquired_at", lateness)
+    seconds = F.expr(f"CAST(INTERVAL {width} AS INTERVAL SECOND)").cast("decimal(18, 0)").cast("long")
+    start = F.unix_seconds("acquired_at") - F.pmod(F.unix_seconds("acquired_at"), seconds)
+    placed = timed.select(
+        "experiment_id",
+        "acquired_at",
+        F.unix_micros("acquired_at").alias("acquired_us"),
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + seconds).alias("window_end"),
+    )
+    counts = placed.groupBy("experiment_id", "window_start", "window_end").applyInPandasWithState(
+        _count_by_watermark, COUNTS, "nothing int", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(result)
+
+    return counts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _counts(spark: SparkSession, result: str) -> DataFrame:
+    return spark.read.schema(f"{COUNTS}, batch_id long").parquet(result).dropDuplicates(["batch_id", "experiment_id", "window_start"])
+
+
+def window_counts(spark: SparkSession, result: str) -> DataFrame:
+    """Kept cells per experiment and window, one row per window that has any."""
+    return _counts(spark, result).groupBy("experiment_id", "window_start", "window_end").agg(F.sum("cells").alias("cells")).filter("cells > 0")
+
+
+def late_cells(spark: SparkSession, result: str) -> DataFrame:
+    """Late cells per experiment, which are in no window's count."""
+    return _counts(spark, result).groupBy("experiment_id").agg(F.sum("late_cells").alias("late_cells")).filter("late_cells > 0")

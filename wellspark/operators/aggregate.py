@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +124,6 @@ def column_profile(cells: DataFrame) -> DataFrame:
     fields = [f for f in cells.schema.fields if is_numeric(f) or is_boolean(f)]
     floats = [f.name for f in fields if isinstance(f.dataType, (DoubleType, FloatType))]
     ints = [f.name for f in fields if f.name not in floats]
-    order = {f.name: i for i, f in enumerate(fields)}
     parts = []
     for names, kind in ((floats, "double"), (ints, "bigint")):
         if not names:
@@ -132,23 +132,19 @@ def column_profile(cells: DataFrame) -> DataFrame:
         parts.append(cells.selectExpr(f"stack({len(names)}, {args}) AS (column_name, value)").groupBy(
             "column_name", "value"
         ).agg(F.count("*").alias("n")).withColumn("value", F.col("value").cast("double")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    names = cells.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    if not parts:
+        return names.selectExpr("column_name", *(f"0L AS {c}" for c in ("rows", "null_count", "nan_count", "distinct_count")))
     v = F.col("value")
-    prof = stacked.groupBy("column_name").agg(
+    prof = reduce(DataFrame.unionByName, parts).groupBy("column_name").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.isnan(v), F.col("n")).otherwise(0)).alias("nan_count"),
+        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.isnan(v), F.col("n"))).alias("nan_count"),
         F.count("*").alias("distinct_count"),
     )
-    return prof.select(
-        "column_name",
-        F.col("rows").cast("bigint"),
-        F.col("null_count").cast("bigint"),
-        F.col("nan_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-    )
+    # A table without rows still has its columns.
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "null_count", "nan_count", "distinct_count")]
+    return names.join(prof, "column_name", "left").select("column_name", *counts)
 
 
 def unique_values(cells: DataFrame, columns: Sequence[str] = ("donor_id", "group_number")) -> DataFrame:

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -48,6 +50,8 @@ TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
 #: Documents that share a dictionary of words.
 BLOCK_DOCS = 2000
+#: Encoded words that a task packs by block at once; they take some 30 MB.
+PACKED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -170,12 +174,17 @@ class LongWords:
 
 
 class _Runs:
-    """Many short arrays in one; ``take`` joins those of the given numbers."""
+    """Many short arrays in one, numbered from 0; ``take`` joins those of the given numbers."""
 
-    def __init__(self, parts: list):
-        self.sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.values = np.concatenate(parts)
+    def __init__(self, sizes: np.ndarray, values: np.ndarray, numbers: np.ndarray | None = None):
+        """``values`` holds the arrays one after another, in the order of their ``numbers`` if given."""
+        starts = np.cumsum(sizes) - sizes
+        order = slice(None) if numbers is None else np.argsort(numbers)
+        self.sizes, self.starts, self.values = sizes[order], starts[order], values
+
+    @classmethod
+    def of(cls, parts: list) -> "_Runs":
+        return cls(np.fromiter(map(len, parts), np.int64, len(parts)), np.concatenate(parts))
 
     def take(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
@@ -201,6 +210,40 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame
             place += 1
 
 
+def _by_weight(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their bytes of equal weight side by side, which compress best."""
+    return numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_weights(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
+def _packed_dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (block, number, ids) rows of a task as one compressed value per block and PACKED_WORDS rows."""
+
+    def pack(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).sort_by("block").combine_chunks()
+        block, number = table["block"].to_numpy(), table["number"].to_numpy()
+        sizes, ids = pc.list_value_length(table["ids"]).to_numpy(), pc.list_flatten(table["ids"]).to_numpy()
+        starts = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
+        ends = np.append(starts[1:], len(block))
+        at = np.append(0, np.cumsum(sizes))
+        values = [zstandard.compress(pickle.dumps((_by_weight(number[a:b]), _by_weight(sizes[a:b]), _by_weight(ids[at[a] : at[b]])))) for a, b in zip(starts, ends)]
+        return pa.record_batch({"block": pa.array(block[starts], pa.int64()), "words": pa.array(values, pa.binary())})
+
+    waiting, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            n += batch.num_rows
+        if n >= PACKED_WORDS:
+            yield pack(waiting)
+            waiting, n = [], 0
+    if waiting:
+        yield pack(waiting)
+
+
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block, _, _, words in _blocks(batches):
         short = [(number, word) for word, number in words.items() if len(word) <= LATTICE_WORD]
@@ -211,8 +254,7 @@ def _packed_blocks(batches: Iterator[pd.DataFrame], long_words: LongWords) -> It
     for block, docs, chunks, words in _blocks(batches):
         parts = {chunk: np.array([words[w] for w in WORD.findall(chunk)], np.int32).tobytes() for chunk in chunks}
         texts = [b"".join(map(parts.__getitem__, CHUNK.findall(text))) for text in docs["text"]]
-        # Bytes of equal weight side by side compress best.
-        numbers = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, 4).T.tobytes()
+        numbers = _by_weight(np.frombuffer(b"".join(texts), np.int32))
         long = {number: long_words.encode(word) for word, number in words.items() if len(word) > LATTICE_WORD}
         yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((docs["id"].tolist(), [len(t) // 4 for t in texts], numbers, long)))]})
 
@@ -220,8 +262,7 @@ def _packed_blocks(batches: Iterator[pd.DataFrame], long_words: LongWords) -> It
 def _unpacked(packed: bytes) -> tuple[Iterator[tuple[str | None, np.ndarray]], dict[int, np.ndarray]]:
     """(id, word numbers) of each document of a packed block, and the ids of its long words by number."""
     ids, sizes, numbers, long = pickle.loads(zstandard.decompress(packed))
-    numbers = np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-    return zip(ids, np.split(numbers, np.cumsum(sizes)[:-1])), long
+    return zip(ids, np.split(_from_weights(numbers), np.cumsum(sizes)[:-1])), long
 
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -242,16 +283,17 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # The filter keeps all columns of ``used``, so one shuffle serves this and the join.
     distinct = used.groupBy("word").agg(F.max("block").alias("block"), F.max("number").alias("number")).filter("block >= 0 AND number >= 0").select("word")
     dictionary = used.join(encode_words(distinct, vocabulary).hint("merge"), "word").select("block", "number", "ids")
-    written = _Runs([np.frombuffer(w, np.uint8) for w in vocabulary.written])
+    dictionary = dictionary.mapInArrow(_packed_dictionaries, "block long, words binary")
+    written = _Runs.of([np.frombuffer(w, np.uint8) for w in vocabulary.written])
 
     def read(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         texts, long = _unpacked(packed["texts"].iloc[0]) if len(packed) else ((), {})
         if packed.empty or words.empty and not long:
             raise ValueError("the documents came in another order when read again; store them first")
-        found = words.sort_values("number")["ids"].tolist()
-        for number in sorted(long):
-            found.insert(number, long[number])
-        pieces = _Runs(found)
+        parts = [tuple(map(_from_weights, pickle.loads(zstandard.decompress(w)))) for w in words["words"]]
+        parts += [(np.array([number]), np.array([len(ids)]), ids) for number, ids in long.items()]
+        numbers, sizes, ids = (np.concatenate(column) for column in zip(*parts))
+        pieces = _Runs(sizes.astype(np.int64), ids, numbers)
         done = []
         for name, numbers in texts:
             ids = pieces.take(numbers)

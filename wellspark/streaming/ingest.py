@@ -34,12 +34,17 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def file_arrivals(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def file_arrivals(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream of listing rows from parquet files in ``landing``, oldest file first.
 
+    With ``files_per_trigger`` None a micro-batch takes all that wait. A job whose
+    micro-batches each scan a whole table then scans it once for a backlog of any length.
     Files count however old their time is, so a late upload that kept its time isn't skipped.
     """
-    return spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d").parquet(landing)
+    stream = spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing)
 
 
 def rows_from_table(measurements: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -75,12 +80,10 @@ def stream_merge(
         in_partial = F.col(PARTITION_COLUMN).isin(partial)
         present = stored.filter(~in_partial).select("experiment_id", "file_path").distinct()
         pending = files.join(present, ["experiment_id", "file_path"], "left_anti")
-        # The listing of one micro-batch is small (bounded by files per trigger); fixing it
-        # before the append keeps the store read from seeing the rows being written.
-        listed = pending.collect()
-        if not listed:
+        # Fixing the listing before the append keeps the store read from seeing the rows being written.
+        new = cut_lineage(pending, "new-files")
+        if new.isEmpty():
             return
-        new = spark.createDataFrame(listed, "experiment_id string, file_path string")
         cells = join_plate_maps(rows_for(new), plate_maps)
         if partial:
             # Only files of the stopped batch, which is this one, can be incomplete.

@@ -28,6 +28,24 @@ def _plain(files, rows):
     return kept, late
 
 
+def test_a_backlog_in_one_batch_judges_each_file_by_earlier_ones(spark, tmp_path):
+    """Files and times are made up."""
+    pick = random.Random(5)
+    files = [(e, f"raw_data/{e}/{n}.csv", DAY + timedelta(minutes=n // 2)) for n in range(10) for e in ("a", "b")]
+    rows = [(e, p, DAY + timedelta(hours=n, microseconds=pick.randrange(-9_000_000_000, 3_000_000_000))) for n, (e, p, _) in enumerate(files) for _ in range(30)]
+    measurements = spark.createDataFrame(rows, "experiment_id string, file_path string, acquired_at timestamp")
+    landing, result, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "result", "checkpoint"))
+    for part in (files[:12], files[12:]):
+        spark.createDataFrame([(p, e, 1, at, None) for e, p, at in part], ARRIVAL_SCHEMA).repartition(5).write.mode("append").parquet(landing)
+        query = stream_windows(file_arrivals(spark, landing, None), measurements, result, checkpoint)
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    kept, late = _plain(files, rows)
+    got = window_counts(spark, result).select("experiment_id", F.unix_seconds("window_start"), "cells").collect()
+    assert {(e, s): n for e, s, n in got} == {(e, int(s.timestamp())): n for (e, s), n in kept.items()}
+    assert sum(r["late_cells"] for r in late_cells(spark, result).collect()) == late > 0
+
+
 def test_windows_drop_late_rows_and_survive_a_stop(spark, tmp_path):
     pick = random.Random(3)
     files = [(e, f"raw_data/{e}/{n}.csv", DAY + timedelta(minutes=n // 2)) for n in range(6) for e in ("a", "b")]

@@ -1,10 +1,11 @@
 """Cells imaged per experiment in fixed acquisition windows, streamed by file arrival.
 
 Rows acquired before the watermark are late and only counted as such. The
-watermark is the latest acquisition time in all earlier micro-batches minus the
-allowed lateness, so a stream of one arrival time per micro-batch judges each
-file by the files that arrived before it. Spark keeps the watermark in the
-checkpoint, in whole milliseconds.
+watermark of a file is the latest acquisition time in all files that arrived
+before it minus the allowed lateness. Spark keeps that of earlier micro-batches in
+the checkpoint, in whole milliseconds. Inside a micro-batch the arrival times
+tell, so a backlog of any length is one batch and one scan of the measurements.
+Files with equal arrival times belong in one micro-batch.
 
 Each micro-batch appends its own counts under its number. A stopped stream goes on
 from its checkpoint and runs its last batch again, which gives the same counts;
@@ -21,22 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from wellspark.operators.merge import is_direct_csv
+from wellspark.session import cut_lineage
 
 COUNTS = "experiment_id string, window_start timestamp, window_end timestamp, cells long, late_cells long"
 
 
-def _count_by_watermark(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Kept and late rows of one experiment and window in this micro-batch; the watermark is all the state it takes."""
-    watermark = 1000 * state.getCurrentWatermarkMs()
-    kept = late = 0
+TIMED = "experiment_id string, arrived_at timestamp, acquired_us long, watermark_us long"
+
+
+def _with_watermark(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows of one experiment and arrival time with the watermark of earlier micro-batches, all the state it takes."""
+    experiment, arrived = key
     for batch in batches:
-        behind = int((batch["acquired_us"] < watermark).sum())
-        late += behind
-        kept += len(batch) - behind
-    experiment, start, end = key
-    yield pd.DataFrame({"experiment_id": [experiment], "window_start": [start], "window_end": [end], "cells": [kept], "late_cells": [late]})
+        yield pd.DataFrame({"experiment_id": experiment, "arrived_at": arrived, "acquired_us": batch["acquired_us"], "watermark_us": 1000 * state.getCurrentWatermarkMs()})
 
 
 def stream_windows(
@@ -50,28 +51,31 @@ def stream_windows(
     """Append the counts of newly arrived files to the table ``result``; :func:`window_counts` adds them up.
 
     ``arrivals`` lists files, as :func:`wellspark.streaming.ingest.file_arrivals` does. A micro-batch's
-    listing is small, so it goes to the measurements. Rows without acquisition time count nowhere.
+    listing is small beside the measurements, so it goes to them. Rows without acquisition time count nowhere.
     """
-    files = arrivals.filter(is_direct_csv(F.col("file_path"), F.col("experiment_id"))).select("experiment_id", "file_path")
+    files = arrivals.filter(is_direct_csv(F.col("file_path"), F.col("experiment_id"))).select("experiment_id", "file_path", "arrived_at")
     rows = measurements.select("experiment_id", "file_path", "acquired_at").filter("acquired_at IS NOT NULL")
     timed = rows.join(F.broadcast(files), ["experiment_id", "file_path"]).withWatermark("acquired_at", lateness)
-    seconds = F.expr(f"CAST(INTERVAL {width} AS INTERVAL SECOND)").cast("decimal(18, 0)").cast("long")
-    start = F.unix_seconds("acquired_at") - F.pmod(F.unix_seconds("acquired_at"), seconds)
-    placed = timed.select(
-        "experiment_id",
-        "acquired_at",
-        F.unix_micros("acquired_at").alias("acquired_us"),
-        F.timestamp_seconds(start).alias("window_start"),
-        F.timestamp_seconds(start + seconds).alias("window_end"),
-    )
-    counts = placed.groupBy("experiment_id", "window_start", "window_end").applyInPandasWithState(
-        _count_by_watermark, COUNTS, "nothing int", "append", GroupStateTimeout.NoTimeout
-    )
+    timed = timed.select("experiment_id", "arrived_at", "acquired_at", F.unix_micros("acquired_at").alias("acquired_us"))
+    judged = timed.groupBy("experiment_id", "arrived_at").applyInPandasWithState(_with_watermark, TIMED, "nothing int", "append", GroupStateTimeout.NoTimeout)
+    micros = lambda interval: F.expr(f"CAST(INTERVAL {interval} AS INTERVAL SECOND)").cast("decimal(18, 6)") * 1_000_000
+    late_by, step = micros(lateness).cast("long"), micros(width).cast("long")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(result)
-
-    return counts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        rows = cut_lineage(batch, "arrived")
+        # One row per arrival time.
+        latest = rows.groupBy("arrived_at").agg(F.max("acquired_us").alias("latest"))
+        before = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+        limits = latest.select("arrived_at", (F.max("latest").over(before) - late_by).alias("limit_us"))
+        late = F.col("acquired_us") < F.greatest("watermark_us", "limit_us")
+        start = F.col("acquired_us") - F.pmod("acquired_us", step)
+        windows = rows.join(F.broadcast(limits), "arrived_at").groupBy(
+            "experiment_id", F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + step).alias("window_end")
+        )
+        counts = windows.agg(F.count_if(~late).alias("cells"), F.count_if(late).alias("late_cells"))
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(result)
+
+    return judged.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _counts(spark: SparkSession, result: str) -> DataFrame:

@@ -95,6 +95,21 @@ def test_kmeans_is_a_fixed_point(spark):
         assert np.allclose(centers[c], x[lab == c].mean(0))
 
 
+def test_kmeans_steps_leave_settled_rows_out(spark, monkeypatch):
+    x = np.random.default_rng(9).normal(size=(3000, 3))  # without clusters the centres settle slowly
+    df = spark.createDataFrame([tuple(map(float, v)) for v in x], ", ".join(f"{f} double" for f in FEATS))
+    centers = x[:3]
+    for turn in range(500):
+        start = centers if turn == 8 else None if turn < 8 else start
+        nearest = ((x[:, None] - centers[None]) ** 2).sum(-1).argmin(1)
+        centers = np.array([x[nearest == c].mean(0) for c in range(3)])
+    seen, sums = [], learn.cluster_sums
+    monkeypatch.setattr(learn, "cluster_sums", lambda rows, *rest: seen.append(rows.count()) or sums(rows, *rest))
+    found, _ = learn.lloyd_refine(df, FEATS, start)
+    assert np.allclose(found, centers, rtol=0, atol=1e-9)
+    assert sum(seen) < len(seen) * len(x) / 2
+
+
 def test_tsne_rows_reach_the_perplexity(spark):
     df, x = points(spark)
     perp = 8

@@ -32,3 +32,9 @@ def test_counts_go_on_after_a_restart(streamed):
     got = well_tables.well_counts_from_state(streamed(well_tables.stream_organoid_counts)).collect()
     wanted = {k: (len(rows), len({r[1:3] for r in rows if r[1] is not None})) for k, rows in _groups(lambda r: (r[6], r[0])).items()}
     assert {(r["experiment_id"], r["well_id"]): (r["cells"], r["organoids"]) for r in got} == wanted
+
+
+def test_means_go_on_after_a_restart(streamed):
+    got = streamed(well_tables.stream_well_means).collect()
+    wanted = {k: sum(r[3] for r in rows) / len(rows) for k, rows in _groups(lambda r: (r[6], r[4], r[0], r[5])).items()}
+    assert {(r["experiment_id"], r["donor_id"], r["well_id"], r["condition"]): r["area"] for r in got} == pytest.approx(wanted)

@@ -69,3 +69,14 @@ def test_ingest_keeps_its_report(spark, tables, tmp_path):
     plan = ingest.discover_experiments(tables.experiments, tables.csv_files).collect()
     assert {e: r["result"] for e, r in report.items()} == {r["experiment_id"]: expected[r["status"]] for r in plan}
     assert merged and all(report[e]["merged_rows"] == n for e, n in merged.items())
+
+
+def test_markers_of_many_experiments_take_few_calls(spark, tmp_path, monkeypatch):
+    names = [f"made up: {n}" for n in range(40)]
+    spark.createDataFrame([(e, 1.5) for e in names], "experiment_id string, area double").write.partitionBy("experiment_id").parquet(f"{tmp_path}/store")
+    client = spark.sparkContext._gateway._gateway_client
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    store.mark_committed(spark, f"{tmp_path}/store", [*names, "not stored"])
+    assert len(calls) < 15 * len(names)
+    assert store.committed_experiments(spark, f"{tmp_path}/store") == sorted(names)

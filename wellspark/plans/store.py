@@ -51,21 +51,24 @@ def partition_path(spark: SparkSession, store: str, experiment_id: str) -> str:
     return f"{store.rstrip('/')}/{PARTITION_COLUMN}={utils.escapePathName(experiment_id)}"
 
 
+def _files_of(spark: SparkSession, store: str, experiment_ids: Iterable[str], name: str):
+    """The store's file system and, per experiment, its partition's folder and the file ``name`` in it.
+
+    Java classes are looked up once, not per experiment: each lookup is several calls to the JVM.
+    """
+    fs, root = _fs(spark, store)
+    path, escape = _jvm(spark).org.apache.hadoop.fs.Path, _jvm(spark).org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folders = [path(root, f"{PARTITION_COLUMN}={escape(e)}") for e in experiment_ids]
+    return fs, [(folder, path(folder, name)) for folder in folders]
+
+
 def committed_experiments(spark: SparkSession, store: str) -> list[str]:
-    """Experiments whose partition carries the commit marker (one listing of the store root)."""
+    """Experiments whose partition carries the commit marker (one listing of the store)."""
+    jvm = _jvm(spark)
     fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    utils = _jvm(spark).org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    out = []
-    head = PARTITION_COLUMN + "="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(head):
-            marker = _jvm(spark).org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                out.append(utils.unescapePathName(name[len(head):]))
-    return sorted(out)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{PARTITION_COLUMN}=*/{COMMIT_MARKER}")) or []
+    return sorted(unescape(m.getPath().getParent().getName()[len(PARTITION_COLUMN) + 1 :]) for m in markers)
 
 
 def interrupted_experiments(spark: SparkSession, store: str) -> list[str]:
@@ -81,20 +84,19 @@ def interrupted_experiments(spark: SparkSession, store: str) -> list[str]:
 
 
 def mark_committed(spark: SparkSession, store: str, experiment_ids: Iterable[str]) -> None:
-    jvm = _jvm(spark)
-    for e in experiment_ids:
-        fs, p = _fs(spark, partition_path(spark, store, e))
-        if fs.exists(p):
-            fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), True).close()
+    fs, markers = _files_of(spark, store, experiment_ids, COMMIT_MARKER)
+    for folder, marker in markers:
+        if fs.exists(folder):
+            fs.create(marker, True).close()
 
 
 def record_schema(spark: SparkSession, store: str, experiment_ids: Iterable[str], schema: T.StructType) -> None:
     """Keep the columns and types that the experiments are stored with beside their rows."""
     content = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN]).json().encode()
-    for e in experiment_ids:
-        fs, p = _fs(spark, partition_path(spark, store, e))
-        if fs.exists(p):
-            record = fs.create(_jvm(spark).org.apache.hadoop.fs.Path(p, SCHEMA_RECORD), True)
+    fs, records = _files_of(spark, store, experiment_ids, SCHEMA_RECORD)
+    for folder, path in records:
+        if fs.exists(folder):
+            record = fs.create(path, True)
             record.write(bytearray(content))
             record.close()
 
@@ -151,6 +153,11 @@ def read_experiments(spark: SparkSession, store: str, wanted: T.StructType | Non
     return read_store(spark, store, wanted)
 
 
+def _plain_numbers(schema: T.StructType) -> dict[str, str]:
+    """Write options that keep fractions out of dictionaries: measured values hardly repeat, so looking them up only takes time."""
+    return {f"parquet.enable.dictionary#{f.name}": "false" for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+
+
 def write_experiments(cells: DataFrame, store: str, experiment_ids: list[str]) -> None:
     """Write (or replace) the partitions of ``experiment_ids`` and mark them committed.
 
@@ -167,6 +174,7 @@ def write_experiments(cells: DataFrame, store: str, experiment_ids: list[str]) -
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 1_000_000)
+        .options(**_plain_numbers(cells.schema))
         .partitionBy(PARTITION_COLUMN)
         .parquet(store)
     )
@@ -183,13 +191,12 @@ def append_rows(cells: DataFrame, store: str) -> list[str]:
     touched = [r[0] for r in cells.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
         return []
-    name = APPEND_MARKER + uuid.uuid4().hex
-    markers = [_fs(spark, f"{partition_path(spark, store, e)}/{name}") for e in touched]
-    for fs, marker in markers:
+    fs, markers = _files_of(spark, store, touched, APPEND_MARKER + uuid.uuid4().hex)
+    for _, marker in markers:
         fs.create(marker, False).close()
-    cells.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(store)
+    cells.hint("rebalance", PARTITION_COLUMN).write.mode("append").options(**_plain_numbers(cells.schema)).partitionBy(PARTITION_COLUMN).parquet(store)
     mark_committed(spark, store, touched)
-    for fs, marker in markers:
+    for _, marker in markers:
         fs.delete(marker, False)
     return touched
 

@@ -80,3 +80,16 @@ def test_markers_of_many_experiments_take_few_calls(spark, tmp_path, monkeypatch
     store.mark_committed(spark, f"{tmp_path}/store", [*names, "not stored"])
     assert len(calls) < 15 * len(names)
     assert store.committed_experiments(spark, f"{tmp_path}/store") == sorted(names)
+
+
+def test_experiments_committed_before_keep_their_markers(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    rows = lambda *names: spark.createDataFrame([(e, 1.5) for e in names], "experiment_id string, area double")
+    store.append_rows(rows("a", "b"), folder)
+    markers = [tmp_path / "store" / f"experiment_id={e}" / store.COMMIT_MARKER for e in "ab"]
+    for m in markers:
+        os.utime(m, (1, 1))
+    store.append_rows(rows("a", "b", "c"), folder)
+    assert [m.stat().st_mtime for m in markers] == [1, 1]
+    assert store.committed_experiments(spark, folder) == ["a", "b", "c"]
+    assert store.interrupted_experiments(spark, folder) == []

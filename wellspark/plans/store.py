@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ PARTITION_COLUMN = "experiment_id"
 COMMIT_MARKER = "_committed"
 APPEND_MARKER = "_appending-"
 SCHEMA_RECORD = "_schema"
+#: Small files written at once; each one mostly waits for the file system.
+WRITERS = 16
 
 
 class SchemaMismatch(ValueError):
@@ -62,6 +65,12 @@ def _files_of(spark: SparkSession, store: str, experiment_ids: Iterable[str], na
     return fs, [(folder, path(folder, name)) for folder in folders]
 
 
+def _at_once(write: Callable, files: Iterable[tuple]) -> None:
+    """``write(folder, file)`` for many small files, several at a time."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda f: write(*f), files))
+
+
 def committed_experiments(spark: SparkSession, store: str) -> list[str]:
     """Experiments whose partition carries the commit marker (one listing of the store)."""
     jvm = _jvm(spark)
@@ -85,21 +94,27 @@ def interrupted_experiments(spark: SparkSession, store: str) -> list[str]:
 
 def mark_committed(spark: SparkSession, store: str, experiment_ids: Iterable[str]) -> None:
     fs, markers = _files_of(spark, store, experiment_ids, COMMIT_MARKER)
-    for folder, marker in markers:
-        if fs.exists(folder):
+
+    def mark(folder, marker) -> None:
+        if fs.exists(folder) and not fs.exists(marker):
             fs.create(marker, True).close()
 
+    _at_once(mark, markers)
+
 
 def record_schema(spark: SparkSession, store: str, experiment_ids: Iterable[str], schema: T.StructType) -> None:
     """Keep the columns and types that the experiments are stored with beside their rows."""
     content = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN]).json().encode()
     fs, records = _files_of(spark, store, experiment_ids, SCHEMA_RECORD)
-    for folder, path in records:
+
+    def keep(folder, path) -> None:
         if fs.exists(folder):
             record = fs.create(path, True)
             record.write(bytearray(content))
             record.close()
 
+    _at_once(keep, records)
+
 
 def stored_schemas(spark: SparkSession, store: str) -> dict[str, T.StructType]:
     """The recorded columns of every committed experiment; where no record is left, those of its files."""
@@ -192,12 +207,10 @@ def append_rows(cells: DataFrame, store: str) -> list[str]:
     if not touched:
         return []
     fs, markers = _files_of(spark, store, touched, APPEND_MARKER + uuid.uuid4().hex)
-    for _, marker in markers:
-        fs.create(marker, False).close()
+    _at_once(lambda _, marker: fs.create(marker, False).close(), markers)
     cells.hint("rebalance", PARTITION_COLUMN).write.mode("append").options(**_plain_numbers(cells.schema)).partitionBy(PARTITION_COLUMN).parquet(store)
     mark_committed(spark, store, touched)
-    for _, marker in markers:
-        fs.delete(marker, False)
+    _at_once(lambda _, marker: fs.delete(marker, False), markers)
     return touched
 
 

@@ -164,6 +164,30 @@ def test_communities_move_as_a_whole(spark):
         assert reached == members
 
 
+def test_communities_settle_in_few_rounds(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(1000, 2))
+    nearest = ((x[:, None] - x[None]) ** 2).sum(-1).argsort(1)[:, 1:9]
+    pairs = {(min(a, b), max(a, b)) for a, others in enumerate(nearest.tolist()) for b in others}
+    rounds, write = [], graph.cut_and_observe
+    monkeypatch.setattr(graph, "cut_and_observe", lambda *step: rounds.append(1) or write(*step))
+    monkeypatch.setattr(graph, "BLOCK_NODES", 400, raising=False)  # so that nodes settle in several blocks
+    found = graph.modularity_communities(spark.range(1000).toDF("row_id"), spark.createDataFrame(sorted(pairs), "src long, dst long"))
+    community = np.zeros(1000, int)
+    for r in found.collect():
+        community[r.node] = r.community
+    links = np.zeros((1000, 1000))
+    for a, b in pairs:
+        links[a, b] = links[b, a] = 1
+    degree, member = links.sum(1), np.eye(1000)[community]
+    home = (np.arange(1000), community)
+    strength = np.tile(member.T @ degree, (1000, 1))
+    strength[home] -= degree
+    to = links @ member
+    worth = to / len(pairs) - degree[:, None] * strength / (2 * len(pairs) ** 2)
+    assert (np.where(to > 0, worth, -1).max(1) <= worth[home] + 1e-9).all()
+    assert len(rounds) < 60
+
+
 def test_exact_sample_is_stable_and_sized(spark):
     df = spark.range(5000).select((F.col("id") % 700).alias("v"), F.lit("x").alias("s"))
     a = sorted(tuple(r) for r in sample.exact_sample(df, 1234, 42).collect())

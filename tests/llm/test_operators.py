@@ -297,6 +297,16 @@ def test_long_words_are_encoded_whole(spark):
     assert piece_lattice.LongWords(vocabulary).encode(word).tolist() == lattice
 
 
+def test_words_that_blocks_share_are_known_to_every_task(spark):
+    pieces = ("▁", "世界", "和", "平", *(f"<0x{b:02X}>" for b in range(256)))
+    vocabulary = piece_lattice.Vocabulary(pieces)
+    docs = spark.createDataFrame([(i, f"世界 和平 {i}") for i in range(8)], "doc_id long, text string")
+    known = piece_lattice._frequent_words(docs.selectExpr("doc_id AS id", "' ' || text AS text"), vocabulary)
+    assert {word: known.ids.take(np.array([i])).tolist() for word, i in known.words.items()} == {" 世界": [0, 1], " 和平": [0, 2, 3]}
+    got = {r["doc_id"]: r["ids"] for r in piece_lattice.encode_corpus(docs, vocabulary).collect()}
+    assert got == {i: [0, 1, 0, 2, 3, 0, pieces.index(f"<0x{ord(str(i)):02X}>")] for i in range(8)}
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = text(20, 40)
     edited = item.replace("ka", "kz", 4)

@@ -5,7 +5,8 @@ corpus is encoded once: its substrings up to the longest piece are equi-joined
 to the piece table, the hits are the edges of the word's lattice, and a fold over
 them, ordered by their ends, keeps the best path to each position (Viterbi).
 Documents travel in compressed blocks of word numbers and read the ids from the
-dictionary of their block. Words too long for a lattice row, as in scripts
+dictionary of their block. The most frequent words are encoded first and sent to
+every task, so that only the others meet their blocks by a shuffle. Words too long for a lattice row, as in scripts
 without spaces, are encoded whole where their block is packed, by the same costs.
 
 A piece costs the logarithm of its rank in the vocabulary, as word frequencies
@@ -29,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,9 @@ TAIL_BITS = ID_BITS + START_BITS
 AS_BYTES = (1 << ID_BITS) - 1
 #: Documents that share a dictionary of words.
 BLOCK_DOCS = 2000
+#: Most words that every task knows; they take some 30 MB. They are counted in about as many documents as given,
+#: which only decides how much is shuffled.
+FREQUENT_WORDS, COUNTED_DOCS = 150_000, 6_000
 #: Encoded words that a task packs by block at once; they take some 30 MB.
 PACKED_WORDS = 1_000_000
 
@@ -192,21 +196,51 @@ class _Runs:
         return self.values[np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - ends + sizes, sizes)]
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame, dict[str, None], dict[str, int]]]:
-    """(block, documents, chunks, words) of up to BLOCK_DOCS neighbouring documents.
+class _Numbers(dict):
+    """Numbers keys from 0 when they are first asked for."""
 
-    Chunks and the numbers of words follow their first use. A block is named by its
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+
+def _chunks(text: str) -> list[str]:
+    """The chunks of a text that begins with a space, each without its first space."""
+    if "  " in text or text[-1] == " ":
+        return [chunk[1:] for chunk in CHUNK.findall(text)]
+    return text[1:].split(" ")
+
+
+@dataclass
+class _Block:
+    """Up to BLOCK_DOCS neighbouring documents, their words by number and the word numbers of each chunk."""
+
+    name: int
+    docs: pd.DataFrame
+    words: dict[str, int]
+    chunks: _Runs
+    texts: list[np.ndarray]  # the chunk numbers of each text
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[_Block]:
+    """The documents of a task in blocks.
+
+    The numbers of chunks and words follow their first use. A block is named by its
     place and its words, so two runs over a table agree on it.
     """
     place = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start in range(0, len(batch), BLOCK_DOCS):
             docs = batch[start : start + BLOCK_DOCS]
-            chunks = {}
-            for text in docs["text"]:
-                chunks.update(dict.fromkeys(CHUNK.findall(text)))
-            words = dict.fromkeys(word for chunk in chunks for word in WORD.findall(chunk))
-            yield xxhash.xxh64_intdigest("".join(words), place) >> 1, docs, chunks, dict(zip(words, range(len(words))))
+            chunks, words = _Numbers(), _Numbers()
+            texts = [np.array(list(map(chunks.__getitem__, _chunks(text))), np.int32) for text in docs["text"]]
+            sizes, numbers = [], []
+            for chunk in chunks:
+                # Nothing but letters is one word.
+                found = [" " + chunk] if chunk.isalpha() else WORD.findall(" " + chunk)
+                sizes.append(len(found))
+                numbers.extend(map(words.__getitem__, found))
+            yield _Block(xxhash.xxh64_intdigest("".join(words), place) >> 1, docs, words, _Runs(np.array(sizes), np.array(numbers, np.int32)), texts)
             place += 1
 
 
@@ -244,25 +278,51 @@ def _packed_dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pack(waiting)
 
 
-def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, _, _, words in _blocks(batches):
-        short = [(number, word) for word, number in words.items() if len(word) <= LATTICE_WORD]
-        yield pd.DataFrame({"block": block, "number": np.array([n for n, _ in short], np.int32), "word": [w for _, w in short]})
+@dataclass
+class _Frequent:
+    """The words that every task knows, by number, and their ids."""
+
+    words: dict[str, int]
+    ids: _Runs
 
 
-def _packed_blocks(batches: Iterator[pd.DataFrame], long_words: LongWords) -> Iterator[pd.DataFrame]:
-    for block, docs, chunks, words in _blocks(batches):
-        parts = {chunk: np.array([words[w] for w in WORD.findall(chunk)], np.int32).tobytes() for chunk in chunks}
-        texts = [b"".join(map(parts.__getitem__, CHUNK.findall(text))) for text in docs["text"]]
-        numbers = _by_weight(np.frombuffer(b"".join(texts), np.int32))
-        long = {number: long_words.encode(word) for word, number in words.items() if len(word) > LATTICE_WORD}
-        yield pd.DataFrame({"block": [block], "texts": [zstandard.compress(pickle.dumps((docs["id"].tolist(), [len(t) // 4 for t in texts], numbers, long)))]})
+def _frequent_words(rows: DataFrame, vocabulary: Vocabulary) -> _Frequent:
+    """The words that most blocks of some documents share, encoded like all others."""
 
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _blocks(batches):
+            yield pd.DataFrame({"word": [word for word in block.words if len(word) <= LATTICE_WORD]}, dtype=object)
 
-def _unpacked(packed: bytes) -> tuple[Iterator[tuple[str | None, np.ndarray]], dict[int, np.ndarray]]:
-    """(id, word numbers) of each document of a packed block, and the ids of its long words by number."""
-    ids, sizes, numbers, long = pickle.loads(zstandard.decompress(packed))
-    return zip(ids, np.split(_from_weights(numbers), np.cumsum(sizes)[:-1])), long
+    counted = rows.sample(min(1.0, COUNTED_DOCS / max(1, rows.count())), 42).mapInPandas(words, "word string")
+    shared = counted.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
+    found = encode_words(shared.select("word").repartition("word"), vocabulary).toArrow()
+    ids = found["ids"].combine_chunks()
+    return _Frequent({word: i for i, word in enumerate(found["word"].to_pylist())}, _Runs(pc.list_value_length(ids).to_numpy(), pc.list_flatten(ids).to_numpy()))
+
+
+def _words_of_blocks(batches: Iterator[pd.DataFrame], frequent: Broadcast) -> Iterator[pd.DataFrame]:
+    """(block, number, word) of the words that meet their ids by a shuffle."""
+    known = frequent.value.words
+    for block in _blocks(batches):
+        rare = [(number, word) for word, number in block.words.items() if len(word) <= LATTICE_WORD and word not in known]
+        if rare:
+            yield pd.DataFrame({"block": block.name, "number": np.array([n for n, _ in rare], np.int32), "word": [w for _, w in rare]})
+
+
+def _packed_blocks(batches: Iterator[pd.DataFrame], long_words: LongWords, frequent: Broadcast) -> Iterator[pd.DataFrame]:
+    known = frequent.value.words
+    for block in _blocks(batches):
+        numbers = _by_weight(block.chunks.take(np.concatenate(block.texts)))
+        sizes = [int(block.chunks.sizes[text].sum()) for text in block.texts]
+        long = {number: long_words.encode(word) for word, number in block.words.items() if len(word) > LATTICE_WORD}
+        places = _by_weight(np.array([known.get(word, -1) for word in block.words]))
+        yield pd.DataFrame({"block": [block.name], "texts": [zstandard.compress(pickle.dumps((block.docs["id"].tolist(), sizes, numbers, long, places)))]})
+
+
+def _unpacked(packed: bytes) -> tuple[Iterator[tuple[str | None, np.ndarray]], dict[int, np.ndarray], np.ndarray]:
+    """(id, word numbers) of each document of a packed block, the ids of its long words by number, and each word's number among the frequent ones or -1."""
+    ids, sizes, numbers, long, places = pickle.loads(zstandard.decompress(packed))
+    return zip(ids, np.split(_from_weights(numbers), np.cumsum(sizes)[:-1])), long, _from_weights(places)
 
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -279,7 +339,8 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # Ids travel as text: a column of numbers with nulls would be rounded.
     rows = docs.select(F.col("doc_id").cast("string").alias("id"), F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    used = rows.mapInPandas(_words_of_blocks, "block long, number int, word string").filter("word IS NOT NULL").repartition(tasks, "word")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(rows, vocabulary))
+    used = rows.mapInPandas(lambda batches: _words_of_blocks(batches, frequent), "block long, number int, word string").filter("word IS NOT NULL").repartition(tasks, "word")
     # The filter keeps all columns of ``used``, so one shuffle serves this and the join.
     distinct = used.groupBy("word").agg(F.max("block").alias("block"), F.max("number").alias("number")).filter("block >= 0 AND number >= 0").select("word")
     dictionary = used.join(encode_words(distinct, vocabulary).hint("merge"), "word").select("block", "number", "ids")
@@ -287,12 +348,14 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     written = _Runs.of([np.frombuffer(w, np.uint8) for w in vocabulary.written])
 
     def read(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        texts, long = _unpacked(packed["texts"].iloc[0]) if len(packed) else ((), {})
-        if packed.empty or words.empty and not long:
-            raise ValueError("the documents came in another order when read again; store them first")
+        texts, long, places = _unpacked(packed["texts"].iloc[0]) if len(packed) else ((), {}, np.array([], np.int32))
         parts = [tuple(map(_from_weights, pickle.loads(zstandard.decompress(w)))) for w in words["words"]]
         parts += [(np.array([number]), np.array([len(ids)]), ids) for number, ids in long.items()]
+        known = np.flatnonzero(places >= 0)
+        parts.append((known, frequent.value.ids.sizes[places[known]], frequent.value.ids.take(places[known])))
         numbers, sizes, ids = (np.concatenate(column) for column in zip(*parts))
+        if packed.empty or len(numbers) != len(places):
+            raise ValueError("the documents came in another order when read again; store them first")
         pieces = _Runs(sizes.astype(np.int64), ids, numbers)
         done = []
         for name, numbers in texts:
@@ -301,7 +364,7 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pd.DataFrame(done, columns=["id", "ids", "n_pieces", "text_sha256"])
 
     long_words = LongWords(vocabulary)
-    packed = rows.mapInPandas(lambda batches: _packed_blocks(batches, long_words), "block long, texts binary")
+    packed = rows.mapInPandas(lambda batches: _packed_blocks(batches, long_words, frequent), "block long, texts binary")
     encoded = packed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInPandas(read, "id string, ids array<int>, n_pieces int, text_sha256 string")
     return encoded.select(F.col("id").cast("long").alias("doc_id"), "ids", "n_pieces", "text_sha256")
 
